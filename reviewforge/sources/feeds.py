@@ -72,6 +72,9 @@ def read_legacy_tsv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.option("header", True).option("sep", "\t").option("quote", "")
            .option("escape", "").option("multiLine", False).csv(path))
+    # Files staged under file_name=<name>/ folders carry the name as a
+    # partition column; otherwise the file's own name is the source.
+    source_name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
     typed = raw.select(
         *[F.col(c) for c in ["marketplace", "customer_id", "review_id", "product_id", "product_parent",
                              "product_title", "product_category"]],
@@ -80,5 +83,5 @@ def read_legacy_tsv(spark: SparkSession, path: str) -> DataFrame:
         F.col("total_votes").try_cast("bigint").alias("total_votes"),
         F.col("verified_purchase"), F.col("review_headline"), F.col("review_body"),
         F.col("review_date"),
-        F.regexp_extract(F.col("_metadata.file_name"), r"([^/]*)$", 1).alias("file_name"))
+        source_name.alias("file_name"))
     return typed

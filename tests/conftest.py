@@ -13,7 +13,7 @@ import tempfile
 import duckdb
 import pytest
 
-from reviewforge.session import build_session
+from reviewforge.session import build_session, checkpoint_root
 
 STAGED_TABLES = ["review_feed", "product_meta", "legacy_feed", "category_dim", "brand_dim",
                  "product_dim", "customer_dim", "review_fact"]
@@ -26,10 +26,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[8]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="run-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
+    checkpoint_root(session)
     yield session
     session.stop()
 
