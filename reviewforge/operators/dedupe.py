@@ -43,17 +43,30 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return best.select(*outs)
 
 
+def first_rows_by_unique_order(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Rows of ``df`` that are first per ``keys`` when ``order`` is a column
+    that identifies rows (unique, never NULL), all columns kept.
+
+    The least ``order`` per key is a narrow hash aggregation; the winning
+    rows are then picked with a left-semi join on ``order``.  Because the
+    payload never passes through an aggregate, Spark prunes it to the columns
+    a caller selects, all the way down to the scan.
+    """
+    winners = df.groupBy(*keys).agg(F.min(order).alias(order)).select(order)
+    return df.join(winners, order, "left_semi")
+
+
 def first_products(product_dim: DataFrame) -> DataFrame:
     """Staged products made unique by asin, the lowest hand-off line winning.
 
-    All NULL asins count as one asin.  The ``line_no`` column is dropped.
+    All NULL asins count as one asin.  The ``line_no`` column (unique per
+    staged row) is dropped.
     """
     cols = ["asin", "category_id", "title", "description", "price", "brand_id"]
-    return first_per_key(product_dim, ["asin"], ["line_no"], keep=cols + ["line_no"]).select(*cols)
+    return first_rows_by_unique_order(product_dim, ["asin"], "line_no").select(*cols)
 
 
 def first_customers(customer_dim: DataFrame) -> DataFrame:
     """Staged customers made unique by reviewerID, the lowest line winning."""
-    return first_per_key(customer_dim, ["reviewerID"], ["line_no"],
-                         keep=["reviewerID", "reviewerName", "line_no"]).select(
+    return first_rows_by_unique_order(customer_dim, ["reviewerID"], "line_no").select(
         "reviewerID", "reviewerName")

@@ -152,7 +152,9 @@ def write_normalized(feed: DataFrame, meta: DataFrame, output_dir: str, skip: It
     spark = feed.sparkSession
     skip = list(skip)
     out = output_dir.rstrip("/")
-    candidates = product_candidates(feed, meta, skip, missing_tokens)
+    # Brands and products both derive from the candidates; checkpointing them
+    # once saves a second scan of the feed and metadata and cuts the lineage.
+    candidates = product_candidates(feed, meta, skip, missing_tokens).checkpoint()
     clean_categories(feed, skip).write.mode("overwrite").parquet(f"{out}/categories")
     clean_brands(candidates).write.mode("overwrite").parquet(f"{out}/brands")
     brands = spark.read.parquet(f"{out}/brands")
