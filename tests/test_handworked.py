@@ -130,3 +130,18 @@ def test_dense_ids_stable_across_partitions(spark):
     many = {r.name: r.id for r in dense_ids(values.repartition(7), ["name"], "id", buckets=4).collect()}
     assert one == many
     assert sorted(one.values()) == list(range(38))
+
+
+def test_value_at_position_matches_sorting(spark):
+    from reviewforge.operators.ranking import value_at_position
+
+    import random
+    rng = random.Random(5)
+    values = [round(rng.uniform(0, 50), 1) for _ in range(3000)] + [None] * 40 + [7.5] * 200
+    df = spark.createDataFrame([(v,) for v in values], "price double").repartition(5)
+    ordered = sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
+    one = spark.range(1)
+    for pos in [0, 39, 40, 41, 500, 1620, 3239, 3240, 5000]:
+        got = one.select(value_at_position(df, "price", F.lit(pos), buckets=16).alias("v")).first().v
+        want = ordered[pos] if pos < len(ordered) else None
+        assert got == want, (pos, got, want)
