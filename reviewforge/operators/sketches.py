@@ -11,14 +11,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Ship this module's functions to Python workers by value, so executors need
+# no installed copy of the package to run the per-partition summaries.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _prune(counts: pd.Series, counters: int) -> pd.Series:
     """One Misra-Gries decrement: subtract the (counters+1)-th largest count
     from every counter and keep the positive ones."""

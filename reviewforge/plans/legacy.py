@@ -76,13 +76,17 @@ def attach_metadata_last_wins(legacy: DataFrame, meta: DataFrame) -> DataFrame:
     """Distinct legacy product ids with the brand and price of the last
     metadata line of their asin; empty text when no line matches."""
     ids = legacy.select("product_id").distinct()
-    last = (meta.where(F.col("asin").isNotNull()).groupBy(F.col("asin").alias("product_id"))
-            .agg(F.max(F.struct("line_no", "brand", "price")).alias("_last")))
+    keyed = meta.where(F.col("asin").isNotNull())
+    # line_no identifies a metadata line, so the last line per asin is a
+    # narrow max followed by a semi-join, and only brand and price are read.
+    last_lines = keyed.groupBy("asin").agg(F.max("line_no").alias("line_no")).select("line_no")
+    last = (keyed.join(last_lines, "line_no", "left_semi")
+            .select(F.col("asin").alias("product_id"), "brand", "price", F.lit(True).alias("_hit")))
     joined = ids.join(last, "product_id", "left")
-    hit = F.col("_last").isNotNull()
+    hit = F.col("_hit").isNotNull()
     return joined.select("product_id",
-                         F.when(hit, F.col("_last.brand")).otherwise(F.lit("")).alias("brand"),
-                         F.when(hit, F.col("_last.price")).otherwise(F.lit("")).alias("price"))
+                         F.when(hit, F.col("brand")).otherwise(F.lit("")).alias("brand"),
+                         F.when(hit, F.col("price")).otherwise(F.lit("")).alias("price"))
 
 
 LEGACY_TABLE_ORDER = ["marketplaces", "categories", "customers", "products", "reviews"]
