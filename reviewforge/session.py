@@ -8,6 +8,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings suggested for a large cluster reading tens of terabytes: many
+# shuffle partitions that adaptive execution coalesces to about 256 MB each,
+# file splits of the same size, and skew-join splitting for hot products.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
                   app_name: str = "reviewforge", extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
