@@ -15,17 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_ids(df: DataFrame, columns: Sequence[str], id_col: str,
-              buckets: int | None = None) -> DataFrame:
+def dense_ids(df: DataFrame, columns: Sequence[str], id_col: str, buckets: int = 1024) -> DataFrame:
     """Distinct rows of ``columns`` with ids 0..n-1 in ``id_col``.
 
     NULL is a value like any other.  Which value gets which id depends only on
-    the values, not on partitioning or row order.
+    the values and ``buckets``, not on partitioning, settings or row order.
     """
     columns = list(columns)
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     values = df.select(*columns).distinct()
     keyed = values.withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
     in_bucket = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in columns])

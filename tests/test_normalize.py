@@ -68,3 +68,19 @@ def test_skip_leaves_out_files(spark, sf0001):
     cats = N.clean_categories(feed, skip=[files[0]])
     assert cats.count() == len(files) - 1
     assert cats.agg(F.min("category_id")).first()[0] == 0
+
+
+def test_same_tables_for_any_partition_count(spark, sf0001):
+    feed = tables.review_feed(spark, sf0001)
+    meta = tables.product_meta(spark, sf0001)
+    results = []
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            out = tempfile.mkdtemp(prefix="run-")
+            w = N.write_normalized(feed.repartition(int(parts)), meta, out)
+            results.append({name: sorted(map(tuple, df.collect()), key=repr) for name, df in w.items()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
