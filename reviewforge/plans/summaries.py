@@ -120,7 +120,7 @@ def brand_scorecard(reviews: DataFrame, products: DataFrame, brands: DataFrame)
                   F.count_if(F.col("np") > 0).alias("ids_priced"),
                   F.sum(F.col("np") * F.col("mean")).alias("sp"),
                   F.sum(F.col("np") * F.col("mean") * F.col("mean")).alias("sp2")))
-    pooled_mean = F.col("sp") / F.col("np")
+    pooled_mean = F.try_divide(F.col("sp"), F.col("np").cast("double"))
     between = F.greatest(F.col("sp2") - F.col("np") * pooled_mean * pooled_mean, F.lit(0.0))
     m2 = F.when(F.col("ids_priced") > 1, F.col("m2") + between).otherwise(F.col("m2"))
     return named.select(
