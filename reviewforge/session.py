@@ -82,9 +82,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "checkpoint_root", "work_dir", "path_exists", "local_path"]
+__all__ = ["CLUSTER_SETTINGS", "build_session", "checkpoint_root", "work_dir", "path_exists"]
