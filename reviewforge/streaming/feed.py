@@ -1,7 +1,10 @@
 """Continuous ingestion and monitoring of the review feed.
 
-Review lines land as files in a folder.  Each job reads them as a stream
-with a declared schema and a checkpoint, so a stopped job resumes where it
+Review lines land as files in a folder, either as Parquet rows of the feed
+table (:func:`feed_stream`) or as raw JSON-lines files
+(:func:`json_feed_stream`, which takes the file name and arrival time from
+the file itself).  Each job reads them as a stream with a declared schema
+and a checkpoint, so a stopped job resumes where it
 left off: a micro-batch that was written but not committed is replayed with
 the same files and the same batch id, and every sink here is idempotent per
 batch id.
@@ -31,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewforge.functions.text import (category_from_filename, epoch_seconds_ntz, parse_votes,
                                         sanitize_text, utc_date_of_epoch)
+from reviewforge.sources.feeds import REVIEW_LINE_SCHEMA
 from reviewforge.sources.tables import REVIEW_FEED_SCHEMA
 
 REVIEW_FIELDS = ["asin", "reviewerID", "unixReviewTime", "reviewText", "summary", "overall", "vote"]
@@ -47,6 +51,36 @@ def feed_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
     return reader.load(source_dir)
 
 
+def json_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Review lines landing as JSON-lines files under ``source_dir``.
+
+    The file name comes from the file source's metadata and the arrival time
+    is the file's modification time (as UTC wall time).  Each line also
+    carries its file split's start offset, from which :func:`with_line_order`
+    derives a line order inside a micro-batch.
+    """
+    reader = spark.readStream.schema(REVIEW_LINE_SCHEMA).format("json")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    lines = reader.load(source_dir)
+    arrived = F.expr("timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), "
+                     "TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    return lines.select(F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_block_start").alias("_split_start"),
+                        arrived.alias("arrived_at"), *REVIEW_LINE_SCHEMA.fieldNames())
+
+
+def with_line_order(batch: DataFrame) -> DataFrame:
+    """Give lines read from JSON files a ``line_no`` that orders the lines of
+    a file: split start offset, then position inside the split (files are
+    read in order within a split).  Feeds that carry line numbers pass through."""
+    if "line_no" in batch.columns or "_split_start" not in batch.columns:
+        return batch
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    order = F.col("_split_start") * F.lit(1 << 24) + position
+    return batch.withColumn("line_no", order.cast("bigint")).drop("_split_start")
+
+
 def _review_key(df: DataFrame):
     """SHA-256 of the raw seven review fields, with NULL distinct from any text."""
     parts = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in REVIEW_FIELDS]
@@ -83,7 +117,7 @@ def start_ingest(lines: DataFrame, table_path: str, checkpoint_path: str) -> Str
     root = table_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = with_line_order(batch).persist()
         ingest_batch(batch).write.mode("overwrite").parquet(f"{root}/reviews/batch_id={batch_id}")
         (batch.select("file_name").distinct()
          .write.mode("overwrite").parquet(f"{root}/files/batch_id={batch_id}"))

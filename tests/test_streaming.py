@@ -66,3 +66,32 @@ def test_monitor_and_daily_survive_restart(spark):
         else:
             d_old = dt.date(1970, 1, 1) + dt.timedelta(days=t_old // 86400)
             assert got == [("a", d_old, 2, 4.0), ("a", d_old + dt.timedelta(days=39), 1, 2.0)]
+
+
+def test_ingest_from_json_landing_files(spark):
+    import json
+
+    root = tempfile.mkdtemp(prefix="run-")
+    landing, table, ckpt = (os.path.join(root, p) for p in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+
+    def land(name, rows):
+        tmp = os.path.join(root, name + ".tmp")
+        with open(tmp, "w", encoding="utf-8") as fh:
+            for r in rows:
+                fh.write(json.dumps(r, ensure_ascii=False) + "\n")
+        os.replace(tmp, os.path.join(landing, name))
+
+    # Made-up review lines; the repeat in Books.json sorts first by file name.
+    land("Toys_5.json", [{"asin": "B1", "reviewerID": "u1", "overall": 5.0, "vote": "3", "reviewText": "a"},
+                         {"asin": "B2", "reviewerID": "u2", "overall": 1.0, "reviewText": "b"},
+                         {"asin": "B1", "reviewerID": "u1", "overall": 5.0, "vote": "3", "reviewText": "a"}])
+    q = S.start_ingest(S.json_feed_stream(spark, landing), table, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    land("Books.json", [{"asin": "B2", "reviewerID": "u2", "overall": 1.0, "reviewText": "b"}])
+    q = S.start_ingest(S.json_feed_stream(spark, landing), table, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted((r.asin, r.overall, r.vote, r.category_id) for r in S.read_ingested(spark, table).collect())
+    assert got == [("B1", 5, 3, 1), ("B2", 1, 0, 0)]
