@@ -16,18 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: str,
-                         max_rounds: int = 200) -> DataFrame:
+def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: str) -> DataFrame:
     """(left, component_id): the least ``left`` value of each node's component.
 
     ``edges`` holds (left, right) pairs; ``nodes`` lists every left value,
-    including those without edges.
+    including those without edges.  Labels only ever decrease, so the rounds
+    always end; there is no round cap that could return unfinished labels.
     """
     edges = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = nodes.select(left).where(F.col(left).isNotNull()).distinct().withColumn("label", F.col(left))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         right_label = (edges.join(labels, left).groupBy(right).agg(F.min("label").alias("r_label")))
         pulled = (edges.join(right_label, right).groupBy(left).agg(F.min("r_label").alias("pulled")))
         updated = (labels.join(pulled, left, "left")
