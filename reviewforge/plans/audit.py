@@ -45,9 +45,14 @@ def audit_customer_nulls(customers: DataFrame) -> DataFrame:
     return customers.where(F.col("reviewerID").isNull()).select("reviewerID", "reviewerName")
 
 
-def audit_product_orphans(products: DataFrame, categories: DataFrame, brands: DataFrame) -> DataFrame:
+def audit_product_orphans(products: DataFrame, categories: DataFrame, brands: DataFrame,
+                          include_null_keys: bool = False) -> DataFrame:
     """Products whose category_id is NOT IN the categories or whose brand_id is
-    NOT IN the brands, under SQL NULL rules; each product reported once."""
+    NOT IN the brands, under SQL NULL rules; each product reported once.
+    ``include_null_keys`` applies plain anti-join rules instead (see
+    :func:`audit_product_orphans_strict`)."""
+    if include_null_keys:
+        return audit_product_orphans_strict(products, categories, brands)
     flagged = with_match_flag(products, "category_id", categories, "category_id", "_cat_ok")
     flagged = with_match_flag(flagged, "brand_id", brands, "brand_id", "_brand_ok")
     cat_orphan = not_in_condition(F.col("category_id"), F.col("_cat_ok"), categories, "category_id")
@@ -63,8 +68,11 @@ def audit_product_orphans_strict(products: DataFrame, categories: DataFrame, bra
     return flagged.where(~F.col("_cat_ok") | ~F.col("_brand_ok")).select(*PRODUCT_COLUMNS)
 
 
-def audit_review_orphans(reviews: DataFrame, customers: DataFrame) -> DataFrame:
-    """Review rows whose reviewerID is NOT IN the customers, under SQL NULL rules."""
+def audit_review_orphans(reviews: DataFrame, customers: DataFrame, include_null_keys: bool = False) -> DataFrame:
+    """Review rows whose reviewerID is NOT IN the customers, under SQL NULL
+    rules; ``include_null_keys`` applies plain anti-join rules instead."""
+    if include_null_keys:
+        return audit_review_orphans_strict(reviews, customers)
     return rows_not_in(reviews, "reviewerID", customers, "reviewerID").select(*REVIEW_COLUMNS)
 
 

@@ -47,6 +47,11 @@ def test_questions(wh):
         ("u2", 1, 3)]
     assert rows(A.recommend_products(reviews, products, reviewer="u1")) == [("i1",), ("i2",), ("i3",), ("i4",)]
     assert rows(A.recommend_unreviewed_products(reviews, products, reviewer="u1")) == [("i3",), ("i4",)]
+    assert rows(A.recommend_products(reviews, products, reviewer="u1", exclude_reviewed=True)) == [
+        ("i3",), ("i4",)]
+    # Looser thresholds still leave u3 (distance 4 to u1) out.
+    assert rows(A.recommend_products(reviews, products, reviewer="u1", min_rating=2.0, max_distance=2.5)) == [
+        ("i1",), ("i2",), ("i3",), ("i4",)]
     assert [tuple(r) for r in A.brand_ratings(reviews, products, brands).collect()] == [
         ("Core", 2.0), ("Acme", 3.2), ("Bolt", 3.25)]
     assert [tuple(r) for r in A.brand_ratings(reviews, products, brands, ascending=False).collect()] == [
@@ -74,6 +79,8 @@ def test_audits(wh):
     reviews, products, categories, brands = wh
     assert rows(D.audit_product_orphans(products, categories, brands)) == []
     assert [r.asin for r in D.audit_product_orphans_strict(products, categories, brands).collect()] == ["i7"]
+    assert [r.asin for r in D.audit_product_orphans(products, categories, brands,
+                                                    include_null_keys=True).collect()] == ["i7"]
 
 
 def test_not_in_rules(spark, wh):
