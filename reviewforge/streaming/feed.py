@@ -133,10 +133,14 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     order of name, as the category table does)."""
     root = table_path.rstrip("/")
     rows = spark.read.parquet(f"{root}/reviews")
-    best = (rows.groupBy("review_key")
-            .agg(F.min(F.struct("first_file", "first_line", *REVIEW_FIELDS)).alias("_b")))
-    flat = best.select(*[F.col(f"_b.{c}").alias(c) for c in REVIEW_FIELDS],
-                       F.col("_b.first_file").alias("file_name"))
+    # A stored row's (first_file, first_line) names one feed line, which is
+    # read in exactly one batch, so it identifies the row: pick the earliest
+    # position per review with a narrow aggregate and fetch the rows by it.
+    firsts = (rows.groupBy("review_key")
+              .agg(F.min(F.struct("first_file", "first_line")).alias("_f"))
+              .select(F.col("_f.first_file").alias("first_file"), F.col("_f.first_line").alias("first_line")))
+    best = rows.join(firsts, ["first_file", "first_line"], "left_semi")
+    flat = best.select(*REVIEW_FIELDS, F.col("first_file").alias("file_name"))
     from reviewforge.operators.ids import ordered_ids
 
     files = ordered_ids(spark.read.parquet(f"{root}/files").select("file_name"), ["file_name"], "category_id")
