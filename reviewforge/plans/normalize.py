@@ -91,10 +91,15 @@ def clean_brands(candidates: DataFrame) -> DataFrame:
 def clean_products(candidates: DataFrame, brands: DataFrame) -> DataFrame:
     """One row per asin: the candidate whose first review line comes first,
     then the lowest metadata line; the brand name replaced by its id."""
-    keyed = candidates.select(
-        "asin", F.col("first_line.file_name").alias("_file"), F.col("first_line.line_no").alias("_line"),
-        "meta_line", "category_id", "title", "description", "price", "brand_name")
-    best = first_per_key(keyed, ["asin"], ["_file", "_line", "meta_line"])
+    # A candidate is identified by (asin, category_id, meta_line), so the
+    # winner is chosen by a narrow aggregate over the order fields and the
+    # text columns are fetched by a semi-join instead of riding in the sort.
+    order = F.struct(F.col("first_line.file_name"), F.col("first_line.line_no"), F.col("meta_line"),
+                     F.col("category_id"))
+    winners = (candidates.groupBy("asin").agg(F.min(order).alias("_o"))
+               .select("asin", F.col("_o.category_id").alias("category_id"),
+                       F.col("_o.meta_line").alias("meta_line")))
+    best = candidates.join(winners, ["asin", "category_id", "meta_line"], "left_semi")
     return best.join(brands, "brand_name").select(*PRODUCT_COLUMNS)
 
 
