@@ -149,6 +149,8 @@ def test_value_at_position_matches_sorting(spark):
     ordered = sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
     one = spark.range(1)
     for pos in [0, 39, 40, 41, 500, 1620, 3239, 3240, 5000]:
-        got = one.select(value_at_position(df, "price", F.lit(pos), buckets=16).alias("v")).first().v
+        n, at, cell = value_at_position(df, "price", pos, buckets=16)
+        assert (n, at) == (len(values), pos)
+        got = one.select(cell.alias("v")).first().v
         want = ordered[pos] if pos < len(ordered) else None
         assert got == want, (pos, got, want)
