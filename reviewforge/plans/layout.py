@@ -23,14 +23,26 @@ from reviewforge.sources import tables
 from reviewforge.sources.sinks import read_csv_table, read_jdbc, write_csv_shards, write_jdbc
 
 
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64, prefix: str = "table",
+                   table_name: str | None = None) -> str:
+    """Write ``df`` at ``path`` as a table bucketed and sorted by ``key`` and
+    register it in the session catalog; returns the table name.
+
+    Two tables bucketed on the same key into the same number of buckets join
+    on that key without a shuffle on either side.
+    """
+    name = table_name or f"{prefix}_by_{key.lower()}_{uuid.uuid4().hex[:10]}"
+    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(name))
+    return name
+
+
 def write_bucketed_reviews(reviews: DataFrame, path: str, buckets: int = 64,
                            table_name: str | None = None) -> str:
     """Write reviews as a table bucketed and sorted by reviewerID at ``path``
     and register it in the session catalog; returns the table name."""
-    name = table_name or f"reviews_by_reviewer_{uuid.uuid4().hex[:10]}"
-    (reviews.write.mode("overwrite").bucketBy(buckets, "reviewerID").sortBy("reviewerID")
-     .option("path", path).saveAsTable(name))
-    return name
+    return write_bucketed(reviews, path, "reviewerID", buckets, "reviews",
+                          table_name or f"reviews_by_reviewer_{uuid.uuid4().hex[:10]}")
 
 
 def reviews_of(spark: SparkSession, table_name: str, reviewer: str | None) -> DataFrame:

@@ -119,3 +119,24 @@ def test_csv_shards_round_trip(spark, sf001):
     for f in glob.glob(os.path.join(path, "*.csv")):
         rows = spark.read.options(header=True, multiLine=True, escape='"').csv(f).count()
         assert rows <= 1000
+
+
+def test_co_bucketed_tables_join_without_shuffle(spark, sf001):
+    from reviewforge.plans import audit as D
+    from reviewforge.operators.dedupe import first_customers
+
+    root = tempfile.mkdtemp(prefix="run-")
+    reviews = tables.review_fact(spark, sf001)
+    customers = first_customers(tables.customer_dim(spark, sf001))
+    r_name = LY.write_bucketed(reviews, root + "/r", "reviewerID", 8, "reviews")
+    c_name = LY.write_bucketed(customers, root + "/c", "reviewerID", 8, "customers")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orphans = D.audit_review_orphans_strict(spark.table(r_name), spark.table(c_name))
+        want = D.audit_review_orphans_strict(reviews, customers)
+        assert_same_bag(spark_rows(orphans), spark_rows(want))
+        plan = orphans._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan, plan
