@@ -77,11 +77,15 @@ def load_warehouse(categories: DataFrame, brands: DataFrame, customer_dim: DataF
     return warehouse_counts(spark, root)
 
 
-def review_batches_of(spark: SparkSession, base_dir: str) -> list[DataFrame]:
-    """The staged review table split into its input files, one batch each."""
+def review_batches_of(spark: SparkSession, base_dir: str, files_per_batch: int = 512) -> list[DataFrame]:
+    """The staged review table split into batches of whole input files, at
+    most ``files_per_batch`` files each, in file-name order.  Each batch is
+    one parallel write, so the number of write jobs grows with the number of
+    files divided by the batch size, not with the number of files."""
     whole = tables.review_fact(spark, base_dir)
     files = sorted(whole.inputFiles())
-    return [spark.read.schema(tables.REVIEW_FACT_SCHEMA).parquet(f) for f in files] or [whole]
+    groups = [files[i:i + files_per_batch] for i in range(0, len(files), files_per_batch)]
+    return [spark.read.schema(tables.REVIEW_FACT_SCHEMA).parquet(*group) for group in groups] or [whole]
 
 
 def load_staged(spark: SparkSession, base_dir: str, path: str, replace: bool = False) -> DataFrame:

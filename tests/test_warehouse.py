@@ -140,3 +140,23 @@ def test_co_bucketed_tables_join_without_shuffle(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan, plan
+
+
+def test_review_batches_cover_every_file_once(spark, sf001):
+    import shutil
+
+    root = tempfile.mkdtemp(prefix="run-")
+    # Split the review table into five files to load in batches of two files.
+    tables.review_fact(spark, sf001).repartition(5).write.parquet(root + "/review_fact.parquet")
+    for name in ("category_dim", "brand_dim", "customer_dim", "product_dim"):
+        src, dst = f"{sf001}/{name}.parquet", f"{root}/{name}.parquet"
+        if os.path.isdir(src):
+            shutil.copytree(src, dst)
+        else:
+            shutil.copy(src, dst)
+    batches = WH.review_batches_of(spark, root, files_per_batch=2)
+    assert len(batches) == 3
+    counts = {r.table_name: r.row_count for r in WH.load_warehouse(
+        tables.category_dim(spark, root), tables.brand_dim(spark, root), tables.customer_dim(spark, root),
+        tables.product_dim(spark, root), batches, root + "/wh").collect()}
+    assert counts["reviews"] == tables.review_fact(spark, sf001).count()
