@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewforge.functions.text import utc_date_of_epoch
+from reviewforge.functions.text import parse_votes, utc_date_of_epoch
 from reviewforge.plans.staged import PRODUCTS_FIRST_SQL, staged_warehouse
 from reviewforge.sources import tables
 
@@ -144,8 +144,60 @@ def legacy_marketplace_summary(legacy: DataFrame) -> DataFrame:
                  _ratio(F.sum("helpful_votes"), F.sum("total_votes")).alias("helpful_ratio")))
 
 
+def helpful_reviewers(reviews: DataFrame, limit: int | None = 10) -> DataFrame:
+    """Reviewers whose reviews gathered the most helpful votes (vote text
+    parsed to counts; unreadable votes count as none): total votes, review
+    rows and rows with at least one vote, most votes first, ties by id."""
+    votes = parse_votes("vote")
+    per = (reviews.groupBy("reviewerID")
+           .agg(F.coalesce(F.sum(votes), F.lit(0)).cast("bigint").alias("helpful_votes"),
+                F.count(F.lit(1)).alias("review_count"),
+                F.count_if(votes > 0).alias("voted_reviews")))
+    out = per.orderBy(F.col("helpful_votes").desc(), F.col("reviewerID").asc_nulls_first())
+    return out if limit is None else out.limit(limit)
+
+
+def brand_rating_trend(reviews: DataFrame, products: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per brand name and UTC calendar year of the review: review rows and
+    mean rating (ids sharing a name pooled)."""
+    year = F.year(utc_date_of_epoch("unixReviewTime"))
+    per = (reviews.where(F.col("asin").isNotNull())
+           .groupBy("asin", year.alias("year"))
+           .agg(F.count(F.lit(1)).alias("n"), F.count("overall").alias("n_rated"),
+                F.sum(F.col("overall").cast("bigint")).alias("s")))
+    prods = products.select("asin", "brand_id").where(F.col("brand_id").isNotNull())
+    named = (per.join(prods, "asin")
+             .join(brands.select("brand_id", "brand_name").where(F.col("brand_id").isNotNull()), "brand_id"))
+    return (named.groupBy("brand_name", "year")
+            .agg(F.sum("n").alias("review_count"), _ratio(F.sum("s"), F.sum("n_rated")).alias("avg_rating")))
+
+
 # reference SQL (DuckDB)
 
+HELPFUL_REVIEWERS_SQL = r"""
+WITH v AS (
+  SELECT reviewerID,
+         CASE WHEN regexp_matches(trim(replace(vote, ',', ''), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)),
+                                  '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+              THEN CAST(trunc(CAST(trim(replace(vote, ',', ''), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS DOUBLE)) AS BIGINT)
+         END AS votes
+  FROM review_fact)
+SELECT reviewerID, CAST(COALESCE(SUM(votes), 0) AS BIGINT) AS helpful_votes, COUNT(*) AS review_count,
+       COUNT(*) FILTER (WHERE votes > 0) AS voted_reviews
+FROM v GROUP BY reviewerID
+ORDER BY helpful_votes DESC, reviewerID NULLS FIRST
+LIMIT 10
+"""
+
+BRAND_RATING_TREND_SQL = f"""
+WITH products AS {PRODUCTS_FIRST_SQL}
+SELECT b.brand_name, CAST(year(make_timestamp(r.unixReviewTime * 1000000)) AS INTEGER) AS year,
+       COUNT(*) AS review_count, AVG(r.overall) AS avg_rating
+FROM review_fact r JOIN products p ON r.asin = p.asin JOIN brand_dim b ON b.brand_id = p.brand_id
+GROUP BY 1, 2
+"""
+
+
 PRODUCT_REVIEW_SUMMARY_SQL = """
 SELECT asin, COUNT(*) AS review_count, AVG(overall) AS avg_rating,
        COUNT(*) FILTER (WHERE overall = 1) AS stars_1, COUNT(*) FILTER (WHERE overall = 2) AS stars_2,
@@ -233,3 +285,12 @@ def brand_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def legacy_marketplace_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return legacy_marketplace_summary(tables.legacy_feed(spark, base_dir))
+
+
+def helpful_reviewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return helpful_reviewers(tables.review_fact(spark, base_dir))
+
+
+def brand_rating_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = staged_warehouse(spark, base_dir)
+    return brand_rating_trend(w.reviews, w.products, w.brands)

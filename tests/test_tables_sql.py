@@ -37,6 +37,8 @@ CASES = [
     (S.monthly_rating_trend_job, S.MONTHLY_RATING_TREND_SQL),
     (S.brand_scorecard_job, S.BRAND_SCORECARD_SQL),
     (S.legacy_marketplace_summary_job, S.LEGACY_MARKETPLACE_SUMMARY_SQL),
+    (S.helpful_reviewers_job, S.HELPFUL_REVIEWERS_SQL),
+    (S.brand_rating_trend_job, S.BRAND_RATING_TREND_SQL),
 ]
 
 
