@@ -9,6 +9,7 @@ with ``multiLine`` so newlines inside quoted text survive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_DIALECT = {
@@ -36,14 +37,20 @@ def write_csv_shards(df: DataFrame, path: str, shard_rows: int = 5_000_000) -> N
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv_shards` with a declared schema.
+    """Read headered CSV into ``schema``, matching columns by header name.
 
-    Columns bind by position to the schema, so the schema must list the
-    columns in file order (the header is checked against it).
+    Every column is read as text and then cast by name (``try_cast``, so a
+    malformed number becomes NULL instead of failing the job), because a
+    declared CSV schema binds by position and hand-off files do not all share
+    one column order.  Text columns keep the empty-versus-NULL distinction.
     """
-    return (spark.read.options(**CSV_DIALECT).options(**CSV_READ_ONLY).option("multiLine", "true")
-            .option("enforceSchema", "false").option("mode", "FAILFAST")
-            .schema(schema).csv(path))
+    raw = (spark.read.options(**CSV_DIALECT).options(**CSV_READ_ONLY).option("multiLine", "true")
+           .option("inferSchema", "false").csv(path))
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}")
+    return raw.select(*[F.col(f.name) if isinstance(f.dataType, T.StringType)
+                        else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, batch_rows: int = 50_000,

@@ -160,3 +160,15 @@ def test_review_batches_cover_every_file_once(spark, sf001):
         tables.category_dim(spark, root), tables.brand_dim(spark, root), tables.customer_dim(spark, root),
         tables.product_dim(spark, root), batches, root + "/wh").collect()}
     assert counts["reviews"] == tables.review_fact(spark, sf001).count()
+
+
+def test_csv_columns_bind_by_name(spark):
+    from reviewforge.sources.sinks import read_csv_table, write_csv_shards
+
+    path = tempfile.mkdtemp(prefix="run-") + "/brands"
+    # Name-first file, read into an id-first schema.
+    df = spark.createDataFrame([("Acme", 0), ("", 1), (None, 2)], "brand_name string, brand_id bigint")
+    write_csv_shards(df, path)
+    schema = T.StructType([T.StructField("brand_id", T.LongType()), T.StructField("brand_name", T.StringType())])
+    got = sorted(tuple(r) for r in read_csv_table(spark, path, schema).collect())
+    assert got == [(0, "Acme"), (1, ""), (2, None)]
