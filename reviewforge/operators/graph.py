@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewforge.session import checkpointed
+
 
 def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: str) -> DataFrame:
     """(left, component_id): the least ``left`` value of each node's component.
@@ -24,16 +26,16 @@ def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: s
     always end; there is no round cap that could return unfinished labels.
     """
     edges = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    edges = edges.checkpoint()
+    edges = checkpointed(edges)
     labels = nodes.select(left).where(F.col(left).isNotNull()).distinct().withColumn("label", F.col(left))
-    labels = labels.checkpoint()
+    labels = checkpointed(labels)
     while True:
         right_label = (edges.join(labels, left).groupBy(right).agg(F.min("label").alias("r_label")))
         pulled = (edges.join(right_label, right).groupBy(left).agg(F.min("r_label").alias("pulled")))
         updated = (labels.join(pulled, left, "left")
                    .select(left, F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label"),
                            (F.col("pulled") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
+        updated = checkpointed(updated)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

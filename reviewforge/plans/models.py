@@ -20,6 +20,7 @@ from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewforge.session import checkpointed
 from reviewforge.sources import tables
 
 SPLIT_TIME = 1514764800  # 2018-01-01 00:00:00 UTC
@@ -29,18 +30,18 @@ def fit_rating_effects(train: DataFrame, rounds: int = 3, reg_user: float = 10.0
                        reg_item: float = 5.0) -> tuple[float, DataFrame, DataFrame]:
     """(mean, reviewer effects, product effects) fitted on (reviewerID, asin, overall)."""
     mu = train.agg(F.avg(F.col("overall").cast("double"))).first()[0]
-    rows = train.select("reviewerID", "asin", F.col("overall").cast("double").alias("r")).checkpoint()
+    rows = checkpointed(train.select("reviewerID", "asin", F.col("overall").cast("double").alias("r")))
     users = rows.select("reviewerID").distinct().withColumn("bu", F.lit(0.0))
     items = None
     for _ in range(rounds):
-        items = (rows.join(users, "reviewerID", "left")
-                 .groupBy("asin")
-                 .agg((F.sum(F.col("r") - mu - F.coalesce(F.col("bu"), F.lit(0.0))) /
-                       (F.count(F.lit(1)) + reg_item)).alias("bi"))).checkpoint()
-        users = (rows.join(items, "asin", "left")
-                 .groupBy("reviewerID")
-                 .agg((F.sum(F.col("r") - mu - F.coalesce(F.col("bi"), F.lit(0.0))) /
-                       (F.count(F.lit(1)) + reg_user)).alias("bu"))).checkpoint()
+        items = checkpointed(rows.join(users, "reviewerID", "left")
+                             .groupBy("asin")
+                             .agg((F.sum(F.col("r") - mu - F.coalesce(F.col("bu"), F.lit(0.0))) /
+                                   (F.count(F.lit(1)) + reg_item)).alias("bi")))
+        users = checkpointed(rows.join(items, "asin", "left")
+                             .groupBy("reviewerID")
+                             .agg((F.sum(F.col("r") - mu - F.coalesce(F.col("bi"), F.lit(0.0))) /
+                                   (F.count(F.lit(1)) + reg_user)).alias("bu")))
     return mu, users, items
 
 

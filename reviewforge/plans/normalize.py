@@ -33,7 +33,7 @@ from reviewforge.functions.text import (DEFAULT_MISSING_TOKENS, category_from_fi
                                         is_missing, parse_price, parse_votes, sanitize_text)
 from reviewforge.operators.dedupe import first_per_key
 from reviewforge.operators.ids import dense_ids, ordered_ids
-from reviewforge.session import work_dir
+from reviewforge.session import checkpointed, work_dir
 from reviewforge.sources import tables
 
 REVIEW_FIELDS = ["asin", "reviewerID", "unixReviewTime", "reviewText", "summary", "overall", "vote"]
@@ -159,7 +159,7 @@ def write_normalized(feed: DataFrame, meta: DataFrame, output_dir: str, skip: It
     out = output_dir.rstrip("/")
     # Brands and products both derive from the candidates; checkpointing them
     # once saves a second scan of the feed and metadata and cuts the lineage.
-    candidates = product_candidates(feed, meta, skip, missing_tokens).checkpoint()
+    candidates = checkpointed(product_candidates(feed, meta, skip, missing_tokens))
     clean_categories(feed, skip).write.mode("overwrite").parquet(f"{out}/categories")
     clean_brands(candidates).write.mode("overwrite").parquet(f"{out}/brands")
     brands = spark.read.parquet(f"{out}/brands")

@@ -19,7 +19,7 @@ from reviewforge.functions.text import parse_votes, sanitize_text
 from reviewforge.operators.dedupe import first_customers, first_per_key, first_products
 from reviewforge.plans import analytics as A
 from reviewforge.plans.staged import Warehouse
-from reviewforge.session import path_exists, work_dir
+from reviewforge.session import checkpointed, path_exists, work_dir
 from reviewforge.sources import tables
 
 WAREHOUSE_TABLES = ["brands", "categories", "customers", "products", "reviews"]
@@ -183,8 +183,8 @@ def merge_new_reviews(warehouse_path: str, new_rows: DataFrame, feed: DataFrame)
     added_customers = new_ids.join(names, "reviewerID", "left")
     # Materialise both additions before appending, so neither append reads a
     # table that it is writing.
-    fresh = fresh.checkpoint()
-    added_customers = added_customers.checkpoint()
+    fresh = checkpointed(fresh)
+    added_customers = checkpointed(added_customers)
     fresh.write.mode("append").parquet(f"{root}/reviews")
     added_customers.select("reviewerID", "reviewerName").write.mode("append").parquet(f"{root}/customers")
     return spark.read.parquet(f"{root}/reviews")

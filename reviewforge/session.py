@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Settings suggested for a large cluster reading tens of terabytes: many
@@ -68,6 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder, making sure the
+    folder is known to the session first.  Cuts the lineage, and the files
+    survive the loss of the executors that computed them."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark).rstrip("/")
@@ -82,4 +90,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-__all__ = ["CLUSTER_SETTINGS", "build_session", "checkpoint_root", "work_dir", "path_exists"]
+__all__ = ["CLUSTER_SETTINGS", "build_session", "checkpoint_root", "checkpointed", "work_dir", "path_exists"]
