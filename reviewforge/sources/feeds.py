@@ -3,9 +3,9 @@ the older tab-separated export.
 
 Each reader declares its schema.  Review lines carry the name of their
 source file (the category lives only there) and their line number within
-it, recovered from the scan order: (split start, position in split) orders
-the lines of a file even when the file is split across tasks, and one
-window per file turns that order into line numbers.
+it, recovered from the scan order: rows are counted per file split, and each
+split's count offsets the lines of the splits after it, so a file split
+across many tasks is numbered without gathering it in one task.
 """
 
 from __future__ import annotations
@@ -40,11 +40,26 @@ LEGACY_TSV_COLUMNS = ["marketplace", "customer_id", "review_id", "product_id", "
 
 
 def _with_line_numbers(df: DataFrame) -> DataFrame:
-    ordered = df.select("*", F.col("_metadata.file_name").alias("file_name"),
-                        F.col("_metadata.file_block_start").alias("_block"),
+    """Add ``file_name`` and 1-based ``line_no`` without a window over a file.
+
+    A file is read as one or more splits; each split is read in order by a
+    single task, so its rows carry consecutive scan positions.  Rows are
+    counted per (file, split); a running total over those counts, one row per
+    split, gives each split's first line number; a row's line number is that
+    plus its offset inside the split.  No task ever holds more than one split,
+    however large a file is.
+    """
+    scanned = df.select("*", F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_block_start").alias("_split"),
                         F.monotonically_increasing_id().alias("_pos"))
-    w = Window.partitionBy("file_name").orderBy("_block", "_pos")
-    return ordered.withColumn("line_no", F.row_number().over(w).cast("bigint")).drop("_block", "_pos")
+    chunks = scanned.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_rows"),
+                                                        F.min("_pos").alias("_first_pos"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    numbered = scanned.join(chunks.select("file_name", "_split", "_first_pos", "_before"),
+                            ["file_name", "_split"])
+    line = F.col("_before") + (F.col("_pos") - F.col("_first_pos")) + F.lit(1)
+    return numbered.withColumn("line_no", line.cast("bigint")).drop("_split", "_pos", "_first_pos", "_before")
 
 
 def read_review_lines(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:

@@ -55,3 +55,21 @@ def test_extract_json_fields(spark):
                                 ("not json",)], "line string")
     out = df.select(extract_json_fields("line", ["asin", "brand", "price"]).alias("f")).select("f.*").collect()
     assert [tuple(r) for r in out] == [("B1", "Acme", "$1"), ("B2", None, None), (None, None, None)]
+
+
+def test_line_numbers_across_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = [{"asin": f"B{i:05d}", "reviewerID": f"u{i % 7}", "overall": float(i % 5 + 1)} for i in range(3000)]
+    _write_lines(folder, "Big_5.json", rows)
+    _write_lines(folder, "Small.json", rows[:3])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_review_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() > 10
+        got = {(r.file_name, r.line_no): r.asin for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 3003
+    assert all(got[("Big_5.json", i + 1)] == f"B{i:05d}" for i in range(3000))
+    assert [got[("Small.json", i + 1)] for i in range(3)] == ["B00000", "B00001", "B00002"]
