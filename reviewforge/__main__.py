@@ -3,6 +3,7 @@
     python -m reviewforge --list
     python -m reviewforge top_reviewed_price /data/tables
     python -m reviewforge brand_scorecard /data/tables --out /data/answers/brand_scorecard
+    python -m reviewforge brand_ratings /data/tables --explain
 
 Without ``--out`` the first rows are printed; with it the whole result is
 written as Parquet.  Jobs are the ``*_job(spark, folder)`` functions of the
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead")
     parser.add_argument("--master", default=None, help="Spark master for a local run, such as local[8]")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -49,7 +51,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing folder; use --list")
     spark = build_session(master=args.master) if args.master else build_session()
     result = jobs[args.job](spark, args.folder)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
