@@ -166,7 +166,9 @@ def merge_new_reviews(warehouse_path: str, new_rows: DataFrame, feed: DataFrame)
     """
     spark = new_rows.sparkSession
     root = warehouse_path.rstrip("/")
-    existing = spark.read.parquet(f"{root}/reviews")
+    # Only whether a row exists matters, so existing copies are collapsed
+    # first (map-side); a review repeated many times cannot skew the join.
+    existing = spark.read.parquet(f"{root}/reviews").select(*REVIEW_FIELDS).distinct()
     new = new_rows.select(*REVIEW_FIELDS)
     same = None
     for c in REVIEW_FIELDS:
