@@ -57,16 +57,34 @@ def clean_categories(feed: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
     return file_categories(feed, skip).select("category_id", "category")
 
 
+def tag_source_category(feed: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
+    """Feed lines of the kept files with their file's ``category_id``.
+
+    The file table has one row per feed file, so the join is planned as a
+    broadcast when it is small and never gathers a large file in one task.
+    """
+    cats = file_categories(feed, skip).select("file_name", "category_id")
+    return kept_lines(feed, skip).join(cats, "file_name")
+
+
+def split_entities(lines: DataFrame) -> dict[str, DataFrame]:
+    """Customer, product and review rows of one feed scan, each keeping the
+    line position it came from (for first-seen choices later)."""
+    return {
+        "customers": lines.select("reviewerID", "reviewerName", "file_name", "line_no"),
+        "products": lines.select("asin", "category_id", "file_name", "line_no"),
+        "reviews": lines.select(*REVIEW_FIELDS),
+    }
+
+
 def product_candidates(feed: DataFrame, meta: DataFrame, skip: Iterable[str] = (),
                        missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS) -> DataFrame:
     """Reviewed (asin, category_id) pairs joined to every metadata line of the
     asin, keeping only usable ones: asin, category_id, title, description
     (compact JSON array text), price (parsed), brand_name (tabs and newlines
     removed), the first review line of the pair and the metadata line."""
-    cats = file_categories(feed, skip).select("file_name", "category_id")
-    lines = kept_lines(feed, skip).where(F.col("asin").isNotNull()).select("asin", "file_name", "line_no")
-    pairs = (lines.join(cats, "file_name")
-             .groupBy("asin", "category_id")
+    lines = split_entities(tag_source_category(feed, skip))["products"].where(F.col("asin").isNotNull())
+    pairs = (lines.groupBy("asin", "category_id")
              .agg(F.min(F.struct("file_name", "line_no")).alias("first_line")))
     meta_rows = meta.select("asin", F.col("line_no").alias("meta_line"), "title",
                             F.to_json(F.col("description")).alias("description"),

@@ -84,3 +84,14 @@ def test_same_tables_for_any_partition_count(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1]
+
+
+def test_split_entities_and_category_tags(spark, sf0001):
+    feed = tables.review_feed(spark, sf0001)
+    tagged = N.tag_source_category(feed)
+    assert tagged.count() == feed.count()
+    assert tagged.where(F.col("category_id").isNull()).count() == 0
+    parts = N.split_entities(tagged)
+    assert parts["products"].columns == ["asin", "category_id", "file_name", "line_no"]
+    assert parts["reviews"].columns == N.REVIEW_FIELDS
+    assert parts["customers"].count() == feed.count()
