@@ -72,3 +72,34 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
                   .option("upperBound", upper).option("numPartitions", partitions))
     return reader.load()
+
+
+# The cleaned tables as written for a CSV hand-off, in file column order
+# (brands are name-first).
+HANDOFF_SCHEMAS = {
+    "brands": T.StructType([T.StructField("brand_name", T.StringType()), T.StructField("brand_id", T.LongType())]),
+    "categories": T.StructType([T.StructField("category_id", T.LongType()),
+                                T.StructField("category", T.StringType())]),
+    "customers": T.StructType([T.StructField("reviewerID", T.StringType()),
+                               T.StructField("reviewerName", T.StringType())]),
+    "products": T.StructType([T.StructField("asin", T.StringType()), T.StructField("category_id", T.LongType()),
+                              T.StructField("title", T.StringType()), T.StructField("description", T.StringType()),
+                              T.StructField("price", T.DoubleType()), T.StructField("brand_id", T.LongType())]),
+    "reviews": T.StructType([T.StructField("asin", T.StringType()), T.StructField("reviewerID", T.StringType()),
+                             T.StructField("unixReviewTime", T.LongType()),
+                             T.StructField("reviewText", T.StringType()), T.StructField("summary", T.StringType()),
+                             T.StructField("overall", T.IntegerType()), T.StructField("vote", T.LongType())]),
+}
+
+
+def write_handoff_csv(tables_by_name: dict[str, DataFrame], folder: str, shard_rows: int = 5_000_000) -> None:
+    """Write cleaned tables as headered CSV, one sub-folder per table."""
+    for name, df in tables_by_name.items():
+        write_csv_shards(df.select(*HANDOFF_SCHEMAS[name].fieldNames()), f"{folder.rstrip('/')}/{name}",
+                         shard_rows)
+
+
+def read_handoff_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read the CSV hand-off tables under ``folder`` with their declared types."""
+    return {name: read_csv_table(spark, f"{folder.rstrip('/')}/{name}", schema)
+            for name, schema in HANDOFF_SCHEMAS.items()}

@@ -95,3 +95,15 @@ def test_split_entities_and_category_tags(spark, sf0001):
     assert parts["products"].columns == ["asin", "category_id", "file_name", "line_no"]
     assert parts["reviews"].columns == N.REVIEW_FIELDS
     assert parts["customers"].count() == feed.count()
+
+
+def test_csv_handoff_round_trip(spark, sf0001):
+    from reviewforge.sources.sinks import read_handoff_csv, write_handoff_csv
+
+    root = tempfile.mkdtemp(prefix="run-")
+    written = N.write_normalized(tables.review_feed(spark, sf0001), tables.product_meta(spark, sf0001),
+                                 root + "/clean")
+    write_handoff_csv(written, root + "/csv", shard_rows=500)
+    back = read_handoff_csv(spark, root + "/csv")
+    for name, df in written.items():
+        assert sorted(map(tuple, back[name].collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr), name
