@@ -33,6 +33,7 @@ from reviewforge.functions.text import (DEFAULT_MISSING_TOKENS, category_from_fi
                                         is_missing, parse_price, parse_votes, sanitize_text)
 from reviewforge.operators.dedupe import first_per_key
 from reviewforge.operators.ids import dense_ids, ordered_ids
+from reviewforge.operators.skew import split_hot_join
 from reviewforge.session import checkpointed, work_dir
 from reviewforge.sources import tables
 
@@ -131,7 +132,9 @@ def clean_reviews(feed: DataFrame, products: DataFrame, skip: Iterable[str] = ()
         "asin", "reviewerID", "unixReviewTime", "reviewText", "summary",
         F.col("overall").cast("int").alias("overall"),
         F.when(F.col("vote").isNull(), F.lit(0).cast("bigint")).otherwise(parse_votes("vote")).alias("vote"))
-    return typed.join(products.select("asin").distinct(), "asin", "left_semi")
+    # One product can hold a large share of reviews: its rows are matched by
+    # broadcast instead of being shuffled into one task.
+    return split_hot_join(typed, products.select("asin"), "asin", "left_semi")
 
 
 def clean_customers(feed: DataFrame, reviews: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
