@@ -143,8 +143,7 @@ def clean_customers(feed: DataFrame, reviews: DataFrame, skip: Iterable[str] = (
     lines = (kept_lines(feed, skip).where(F.col("reviewerID").isNotNull())
              .select(sanitize_text("reviewerID").alias("reviewerID"),
                      sanitize_text("reviewerName").alias("reviewerName"), "file_name", "line_no"))
-    active = reviews.select("reviewerID").distinct()
-    kept = lines.join(active, "reviewerID", "left_semi")
+    kept = split_hot_join(lines, reviews.select("reviewerID"), "reviewerID", "left_semi")
     return first_per_key(kept, ["reviewerID"], ["file_name", "line_no"],
                          keep=["reviewerID", "reviewerName", "file_name", "line_no"]).select(
         "reviewerID", "reviewerName")
