@@ -51,7 +51,8 @@ def misra_gries(df: DataFrame, column: str, counters: int = 2000) -> DataFrame:
             if len(counts) > 4 * counters:
                 counts = _prune(counts, counters)
         counts = _prune(counts, counters)
-        yield pd.DataFrame({column: counts.index.to_numpy(), "est_count": counts.to_numpy(dtype="int64")})
+        if len(counts):
+            yield pd.DataFrame({column: counts.index.to_numpy(), "est_count": counts.to_numpy(dtype="int64")})
 
     summaries = df.select(column).mapInPandas(summarise, schema)
     return summaries.groupBy(column).agg(F.sum("est_count").cast("bigint").alias("est_count"))

@@ -25,3 +25,13 @@ def test_rejects_other_joins(spark):
     df = spark.createDataFrame([("a",)], "asin string")
     with pytest.raises(ValueError):
         split_hot_join(df, df, "asin", "inner")
+
+
+def test_empty_and_null_only_partitions(spark):
+    # Made-up rows spread so that several partitions hold no key at all.
+    rows = [("a",)] * 5 + [(None,)] * 5
+    df = spark.createDataFrame(rows, "asin string").repartition(12)
+    assert {r.asin for r in hot_keys(df, "asin", 0.1, 10).collect()} == {"a"}
+    empty = df.where("asin = 'nothing'")
+    assert hot_keys(empty, "asin", 0.1, 10).count() == 0
+    assert split_hot_join(empty, df, "asin", "left_semi").count() == 0
