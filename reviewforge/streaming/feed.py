@@ -147,6 +147,15 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return flat.join(files, "file_name").select(*REVIEW_FIELDS, "category_id")
 
 
+def compact_ingested(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
+    """Write the deduplicated ingested reviews to ``output_path`` (replacing
+    it) and return them as read back, so readers of a long-running ingest need
+    not resolve repeats across every batch on each read.  Safe to run while
+    the stream keeps appending: it reads the batches committed so far."""
+    read_ingested(spark, table_path).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def monitor_counts(lines: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per file and UTC arrival day: lines, late lines, rated lines, rating sum."""
     lag = epoch_seconds_ntz("arrived_at") - F.col("unixReviewTime")

@@ -39,6 +39,8 @@ def test_ingest_dedupes_and_keeps_first_copy_category(spark):
     got = sorted((r.asin, r.reviewText, r.overall, r.vote, r.category_id)
                  for r in S.read_ingested(spark, table).collect())
     assert got == [("B1", "say 'hi'", 5, 0, 1), ("B2", "ok", None, 1204, 0), ("B3", "ok", 2, None, 0)]
+    compacted = S.compact_ingested(spark, table, os.path.join(root, "compacted"))
+    assert sorted((r.asin, r.reviewText, r.overall, r.vote, r.category_id) for r in compacted.collect()) == got
 
 
 def test_monitor_and_daily_survive_restart(spark):
