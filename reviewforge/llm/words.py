@@ -51,16 +51,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``size`` bytes of text each,
-    which bounds the memory of the arrays made from them.  A longer text makes
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4 << 20,
+           rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of up to ``rows`` rows with about ``size`` bytes of text
+    each, which bounds the memory of the arrays made from them.  A longer text makes
     a run of its own."""
     for batch in batches:
         if not batch.num_rows:
             continue
         ends, start = text_bytes(batch.column(text))[1], 0
         while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
+            stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1))
             yield batch.slice(start, stop - start)
             start = stop
 
