@@ -24,7 +24,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 #: Words of the mix as a share of all words, and the most copies of a document.
 BUDGET, MOST_COPIES = 1.5, 2.0
 #: Documents of a block that one task balances at once.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 _EPS = 1e-9
 
 
