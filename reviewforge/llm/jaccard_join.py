@@ -36,6 +36,8 @@ FREQUENT_SHARE, FREQUENT_COUNT, FREQUENT_MOST = 1 / 2000, 20, 1 << 17
 #: A document of mostly rare shingles offers so many at most.  A linked text misses all of them with
 #: a chance below 1e-10.
 OFFERS = 32
+#: Bits of the map of ids whose shingle sets are compared.
+BITMAP_BITS = 1 << 24
 _FREQUENT = np.uint64(1 << 63)
 
 
@@ -100,30 +102,50 @@ def summarise(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
     return documents.mapInArrow(summary, "id long, n long, rare long, content array<long>, sketch array<long>, offers array<long>")
 
 
-def shingle_sets(documents: DataFrame) -> DataFrame:
-    """(id, shingles): the distinct shingle hashes of every row of (id, text)."""
+def id_bitmap(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bit of every id's hash set."""
+    bit = F.pmod(F.hash("id"), F.lit(BITMAP_BITS)).cast("long")
+    rows = (ids.select((bit / 64).cast("int").alias("word"), (bit % 64).cast("int").alias("at"))
+            .groupBy("word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).alias("bits")).toArrow())
+    out = np.zeros(BITMAP_BITS // 64, np.int64)
+    out[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return out
+
+
+def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, shingles): the distinct shingle hashes of the rows of (id, text) with one of the ids.
+
+    A bitmap of the ids, which lets few others through, spares a shuffle of all texts.
+    """
+    bitmap = id_bitmap(ids)
+
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, ends = _shingles(batch)
-            sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+        for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            wanted = (bitmap[bit // 64] >> (bit % 64)) & 1 == 1
+            for part in slices(iter([batch.filter(pa.array(wanted))])):
+                hashes, ends = _shingles(part)
+                sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    return documents.mapInArrow(distinct, "id long, shingles array<long>")
+    bit = F.pmod(F.hash("id"), F.lit(BITMAP_BITS)).cast("long").alias("bit")
+    return documents.select("id", "text", bit).mapInArrow(distinct, "id long, shingles array<long>").join(ids, "id", "left_semi")
 
 
-def _linked(pairs: DataFrame, summaries: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, summaries: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) that share enough shingles."""
     side = {name: summaries.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
             for name in "ab"}
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
                         F.lit(0).cast("long"), lambda total, bits: total + bits)
     # Linked texts differ in at most a seventh of the sum of their sizes.
-    near = (pairs.join(side["a"], "a").join(side["b"], "b").where(7 * apart <= F.col("n_a") + F.col("n_b"))
-            .select("a", "b", "n_a", "n_b"))
+    near = checkpointed(pairs.join(side["a"], "a").join(side["b"], "b").where(7 * apart <= F.col("n_a") + F.col("n_b"))
+                        .select("a", "b", "n_a", "n_b"))
+    sets = checkpointed(shingle_sets(texts, near.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     both = (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    return checkpointed(both.where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -146,10 +168,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .where("times > 1").select("shingle", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n")))
     offers = checkpointed(offers.join(hubs, "shingle").select("shingle", "id", "n", "hub", "hub_n"))
     sized = 4 * F.least("n", "hub_n") >= 3 * F.greatest("n", "hub_n")
-    met = offers.select("id").distinct()
-    sets = checkpointed(shingle_sets(texts.join(met, "id", "left_semi")))
     first = offers.where(sized & (F.col("id") != F.col("hub"))).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = checkpointed(_linked(first, summaries, sets))
+    links = _linked(first, summaries, texts)
 
     found = connected_components(links, "a", "b")
     def part(name: str) -> DataFrame:
@@ -163,7 +183,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
               .where("a_part <> b_part and 4 * least(a_n, b_n) >= 3 * greatest(a_n, b_n)")
               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
               .join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    links = links.union(_linked(second, summaries, sets)).union(copies.select("id", "first"))
+    links = links.union(_linked(second, summaries, texts)).union(copies.select("id", "first"))
     found = connected_components(links, "a", "b").withColumnRenamed("node", "id")
     return every.join(found, "id", "left").select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                                                   F.coalesce("component_id", "id").alias("component_id"))
