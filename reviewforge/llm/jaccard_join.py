@@ -148,6 +148,16 @@ def _linked(pairs: DataFrame, summaries: DataFrame, texts: DataFrame) -> DataFra
     return checkpointed(both.where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
 
 
+def _may_link(n: str, place: str, other_n: str, other_place: str) -> F.Column:
+    """Whether two texts can be linked whose first common shingle is the given one of each.
+
+    Those offered before it are shingles that only one of the texts has; of these, linked texts have
+    at most a seventh of the sum of their sizes.
+    """
+    sizes = 4 * F.least(n, other_n) >= 3 * F.greatest(n, other_n)
+    return sizes & (7 * (F.col(place) + F.col(other_place)) <= F.col(n) + F.col(other_n))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text).
 
@@ -162,26 +172,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     copies = checkpointed(filled.join(copies, "content").select("id", "first"))
     summaries = filled.join(copies.where("id = first").select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "content"])
 
-    offers = summaries.select("id", "n", "rare", F.explode("offers").alias("shingle"))
+    offers = summaries.select("id", "n", "rare", F.posexplode("offers").alias("place", "shingle"))
     # The most typical text of those that share a shingle has the fewest rare ones.
-    hubs = (offers.groupBy("shingle").agg(F.count("*").alias("times"), F.min(F.struct("rare", "id", "n")).alias("hub"))
-            .where("times > 1").select("shingle", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n")))
-    offers = checkpointed(offers.join(hubs, "shingle").select("shingle", "id", "n", "hub", "hub_n"))
-    sized = 4 * F.least("n", "hub_n") >= 3 * F.greatest("n", "hub_n")
-    first = offers.where(sized & (F.col("id") != F.col("hub"))).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    hubs = (offers.groupBy("shingle").agg(F.count("*").alias("times"), F.min(F.struct("rare", "id", "n", "place")).alias("hub"))
+            .where("times > 1").select("shingle", "hub"))
+    offers = checkpointed(offers.join(hubs, "shingle").select("shingle", "id", "n", "place", F.col("hub.id").alias("hub"),
+                                                              F.col("hub.n").alias("hub_n"), F.col("hub.place").alias("hub_place")))
+    first = (offers.where((F.col("id") != F.col("hub")) & _may_link("n", "place", "hub_n", "hub_place"))
+             .select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
     links = _linked(first, summaries, texts)
 
     found = connected_components(links, "a", "b")
-    def part(name: str) -> DataFrame:
-        return found.select(F.col("node").alias(name), F.col("component_id").alias(f"{name}_part"))
-
-    rows = (offers.join(part("id"), "id", "left").join(part("hub"), "hub", "left")
-            .withColumns({"id_part": F.coalesce("id_part", "id"), "hub_part": F.coalesce("hub_part", "hub")}))
-    rows = checkpointed(rows.select("shingle", "id", "n", "id_part", "hub_part"))
-    apart = rows.where("id_part <> hub_part").select("shingle", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("id_part").alias("a_part"))
-    second = (apart.join(rows.select("shingle", F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("id_part").alias("b_part")), "shingle")
-              .where("a_part <> b_part and 4 * least(a_n, b_n) >= 3 * greatest(a_n, b_n)")
-              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    parts = [found.select(F.col("node").alias(name), F.col("component_id").alias(f"{name}_part")) for name in ("id", "hub")]
+    rows = offers.join(parts[0], "id", "left").join(parts[1], "hub", "left").select(
+        "shingle", "id", "n", "place", F.coalesce("id_part", "id").alias("part"), F.coalesce("hub_part", "hub").alias("hub_part"))
+    rows = checkpointed(rows)
+    left = rows.where("part <> hub_part").select("shingle", *(F.col(name).alias(f"{name}_a") for name in ("id", "n", "place", "part")))
+    right = rows.select("shingle", *(F.col(name).alias(f"{name}_b") for name in ("id", "n", "place", "part")))
+    second = (left.join(right, "shingle").where((F.col("part_a") != F.col("part_b")) & _may_link("n_a", "place_a", "n_b", "place_b"))
+              .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
               .join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
     links = links.union(_linked(second, summaries, texts)).union(copies.select("id", "first"))
     found = connected_components(links, "a", "b").withColumnRenamed("node", "id")
