@@ -108,12 +108,13 @@ def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .groupBy(*_KEY, "range").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line")).drop("range"))
 
 
-def delete_later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def delete_later_copies(documents: DataFrame, min_words: int = MIN_WORDS, drop_emptied: bool = False) -> DataFrame:
     """All rows and columns of ``documents``, with the lines of later copies cut from ``text``.
 
     Documents count in the order of doc_id, null first; rows alike in id and text are one document.
     Lines are compared without the spaces around them.  ``n_chars``, where there is such a
-    column, follows the text.  Null and empty texts stay as they are.
+    column, follows the text.  Null and empty texts stay as they are.  ``drop_emptied`` leaves out
+    documents that lost all their words.
     """
     cut = (later_copies(documents, min_words).groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
            .agg(F.collect_list(F.struct("first_line", "last_line")).alias("_cut")))
@@ -122,6 +123,8 @@ def delete_later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
            .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+    if drop_emptied:
+        out = out.where(F.col("_cut").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return out.select(documents.columns)
 
 

@@ -132,7 +132,7 @@ def balanced_sample(units: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET,
                 most: float = MOST_COPIES) -> DataFrame:
-    """(doc_id, size, source_size, target, copies, taken) for every document.
+    """(doc_id, source, size, source_size, target, copies, taken) for every document.
 
     ``taken`` is copies * size.  A null source is a source of its own, a null or
     empty text has size 0 and is taken zero times, repeated rows count each.  An
@@ -151,7 +151,20 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, budg
     extra = balanced_sample(units).select("row", F.col("chance").alias("extra"))
     copies = F.when(F.col("size") > 0, F.col("base") + F.col("extra").cast("long")).otherwise(0)
     return (rated.join(extra, "row").withColumn("copies", copies)
-            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def take_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET,
+             most: float = MOST_COPIES) -> DataFrame:
+    """The documents that the mix takes, with all their columns and ``copies``, how often it takes them.
+
+    Rows alike in id, source and size are taken alike.  A column of that name is replaced.
+    """
+    sizes = word_count("text")
+    taken = (mix_sources(documents, weights, budget, most).groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("source").alias("_source"))
+             .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (sizes == F.col("_size"))
+    return documents.join(taken, same).withColumn("copies", F.col("_copies")).select(*[c for c in documents.columns if c != "copies"], "copies")
 
 
 def mix_sources_job(spark: SparkSession, tables: str) -> DataFrame:
