@@ -204,11 +204,13 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     order = np.argsort(top["word"].to_numpy())
     frequent, times = top["word"].to_numpy()[order], top["n"].to_numpy()[order]
-    shared = spark.sparkContext.broadcast((fit_automaton(training), frequent, np.log10((times + 0.5) / scale)))
+    shared = spark.sparkContext.broadcast((vars(fit_automaton(training)), frequent, np.log10((times + 0.5) / scale)))
     end_score = float(np.log10((ends + 0.5) / scale))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent, worth = shared.value
+        tables, frequent, worth = shared.value
+        model = object.__new__(Automaton)
+        vars(model).update(tables)
         for batch in slices(batches):
             hashes, offsets = word_hashes(batch.column("text"))
             hashes, rows = hashes.view(np.int64), row_of(offsets)

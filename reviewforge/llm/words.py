@@ -8,7 +8,6 @@ no words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,6 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
 
-@lru_cache(maxsize=2)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
@@ -79,10 +77,9 @@ def word_hashes(column: pa.Array, inside: np.ndarray = NON_SPACE) -> tuple[np.nd
     last[:-1] &= ~word[1:]
     last[edges[edges > 0] - 1] = word[edges[edges > 0] - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    size = 1 << max(22, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
     return hashes, np.searchsorted(starts, offsets)
 
 
