@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewforge.llm.url_filter import url_host
+from reviewforge.session import checkpointed
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CONTAINERS = {"html", "body", "article", "main", "section", "div", "center", "table", "tbody", "tr", "td"}
@@ -41,6 +42,8 @@ ASIDE_WORDS = re.compile(
 AGREEING = 5
 #: Wrapper nodes found on fewer pages of a host are left out when wrappers are stored.
 RARE = 0.01
+#: Wrappers of all hosts are broadcast up to this size; beyond it pages and wrappers are shuffled by host.
+BROADCAST_CHARS = 50_000_000
 
 
 class Node:
@@ -279,7 +282,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 texts.append(main_text(parse_page(html.as_py()), known[stored], len(seen)))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return (pages.join(induce_wrappers(pages), "host").select(F.col("page_id").cast("long"), "url", "html", "wrapper", "seen")
+    wrappers = checkpointed(induce_wrappers(pages))
+    size = wrappers.agg(F.sum(F.length("host") + F.length("wrapper"))).first()[0] or 0
+    # Few enough wrappers go to every task, which spares a shuffle of all pages.
+    wrappers = F.broadcast(wrappers) if size <= BROADCAST_CHARS else wrappers
+    return (pages.join(wrappers, "host").select(F.col("page_id").cast("long"), "url", "html", "wrapper", "seen")
             .mapInArrow(extract, "page_id long, url string, text string"))
 
 
