@@ -35,8 +35,8 @@ ARC_SHARE = 1 / (1 << 22)
 #: Signs rarer than this share one column.
 COMMON_SIGN = 1 / (1 << 14)
 DISCOUNT = 0.7
-#: Words whose counts the tasks hold.
-FREQUENT_WORDS = 1 << 17
+#: Words from this share of all upwards, at most 1 / WORD_SHARE, are looked up in the tasks.
+WORD_SHARE = 1 / (1 << 20)
 END, _SPACE = 10, 32
 
 _SIGN = np.arange(256, dtype=np.uint8)
@@ -201,7 +201,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     ends = training.count()
     total, distinct = words + ends, distinct + (ends > 0)
     scale = total + 0.5 * (distinct + 1)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    top = counts.where(F.col("n") >= WORD_SHARE * words).toArrow()
     order = np.argsort(top["word"].to_numpy())
     frequent, times = top["word"].to_numpy()[order], top["n"].to_numpy()[order]
     shared = spark.sparkContext.broadcast((vars(fit_automaton(training)), frequent, np.log10((times + 0.5) / scale)))
