@@ -45,15 +45,16 @@ def parse_price(c: Column | str, thousands: bool = False) -> Column:
     Deletes every ``$`` (and every comma when ``thousands``), keeps the text
     before the first ``-`` (so a range gives its low end), strips surrounding
     whitespace and then accepts only a plain decimal numeral.  Markup such as
-    ``<span>``, signs, suffixes (``12.5f``), words (``free``, ``inf``) and,
-    by default, thousands commas all give NULL.
+    ``<span>``, signs, suffixes (``12.5f``), words (``free``, ``inf``), numbers too
+    large for a double and, by default, thousands commas all give NULL.
     """
     text = F.replace(_col(c), F.lit("$"), F.lit(""))
     if thousands:
         text = F.replace(text, F.lit(","), F.lit(""))
     text = strip_whitespace(F.substring_index(text, "-", 1))
     ok = text.rlike(PLAIN_DECIMAL) & ~text.startswith("<")
-    return F.when(ok, text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(ok & (number < float("inf")), number)
 
 
 def parse_votes(c: Column | str) -> Column:

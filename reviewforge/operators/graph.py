@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewforge.operators.skew import split_hot_join
 from reviewforge.session import checkpointed
 
 
@@ -60,6 +61,6 @@ def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: s
     """
     edges = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
     least = edges.groupBy(right).agg(F.min(left).alias("_least"))
-    found = connected_components(edges.join(least, right), left, "_least").withColumnRenamed("node", left)
+    found = connected_components(split_hot_join(edges, least, right, "inner"), left, "_least").withColumnRenamed("node", left)
     nodes = nodes.select(left).where(F.col(left).isNotNull()).distinct()
     return nodes.join(found, left, "left").select(left, F.coalesce("component_id", left).alias("component_id"))

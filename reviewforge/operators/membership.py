@@ -31,22 +31,26 @@ def with_match_flag(child: DataFrame, child_key: str, parent: DataFrame, parent_
     return joined.withColumn(flag, F.col(alias).isNotNull()).drop(alias)
 
 
+def _size_and_nulls(parent: DataFrame, key: str) -> tuple[Column, Column]:
+    """Rows of ``parent`` and those with a null key, counted in one pass."""
+    both = parent.select(F.struct(F.count(F.lit(1)).alias("size"), F.count_if(F.col(key).isNull()).alias("nulls"))).scalar()
+    return both["size"], both["nulls"]
+
+
 def not_in_condition(child_key: Column, matched: Column, parent: DataFrame,
                      parent_key: str) -> Column:
     """The SQL truth of ``child_key NOT IN (SELECT parent_key FROM parent)``,
     as a Column that is true only where SQL would keep the row."""
-    parent_size = parent.select(F.count(F.lit(1))).scalar()
-    parent_nulls = parent.select(F.count_if(F.col(parent_key).isNull())).scalar()
-    return (parent_size == 0) | (child_key.isNotNull() & ~matched & (parent_nulls == 0))
+    size, nulls = _size_and_nulls(parent, parent_key)
+    return (size == 0) | (child_key.isNotNull() & ~matched & (nulls == 0))
 
 
 def rows_not_in(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows (duplicates kept) for which ``child_key NOT IN parent`` is true."""
     keys = parent.select(F.col(parent_key).alias(child_key))
     unmatched = split_hot_join(child, keys, child_key, "left_anti")
-    parent_size = parent.select(F.count(F.lit(1))).scalar()
-    parent_nulls = parent.select(F.count_if(F.col(parent_key).isNull())).scalar()
-    return unmatched.where((parent_size == 0) | (F.col(child_key).isNotNull() & (parent_nulls == 0)))
+    size, nulls = _size_and_nulls(parent, parent_key)
+    return unmatched.where((size == 0) | (F.col(child_key).isNotNull() & (nulls == 0)))
 
 
 def rows_without_match(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:

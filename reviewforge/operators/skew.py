@@ -1,12 +1,12 @@
-"""Semi and anti joins that split hot keys off before the shuffle.
+"""Joins that split hot keys off before the shuffle.
 
 When one key holds a large share of the left side's rows, a shuffled join
-sends all of them to one task.  Here the hot keys are found first with a
-Misra-Gries summary (at most ``counters`` keys, so their table has a proven
-size bound and is safe to broadcast).  Rows with a hot key are matched
-against the broadcast right-hand rows of those keys, with no shuffle at all;
-the remaining rows, in which no key holds more than about ``share`` of the
-rows, take the ordinary shuffled join.  The result equals the plain join.
+sends all of them to one task.  Here the hot keys are counted first, from the
+key column alone; a key with a fixed share of all rows or more is hot, so there
+are at most 1 / share of them and their table is safe to broadcast.  Rows with a hot key
+are matched against the broadcast right-hand rows of those keys, with no
+shuffle at all; the remaining rows take the ordinary shuffled join.  The result
+equals the plain join.
 """
 
 from __future__ import annotations
@@ -14,25 +14,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewforge.operators.sketches import heavy_hitters
 from reviewforge.session import checkpointed
 
-
-def hot_keys(df: DataFrame, key: str, share: float = 0.001, counters: int = 4000) -> DataFrame:
-    """Keys holding at least ``share`` of the rows of ``df`` (a table of at
-    most ``counters`` rows, materialised once)."""
-    return checkpointed(heavy_hitters(df.select(key), key, share, counters).select(key))
-
-
-def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str, share: float = 0.001,
-                   counters: int = 4000) -> DataFrame:
-    """``left.join(right, key, how)`` for ``how`` in left_semi / left_anti, with
-    the hot keys of ``left`` joined by broadcast and the rest by shuffle."""
-    if how not in ("left_semi", "left_anti"):
-        raise ValueError("split_hot_join handles left_semi and left_anti joins")
-    hot = F.broadcast(hot_keys(left, key, share, counters))
-    right_keys = right.select(key).where(F.col(key).isNotNull()).distinct()
-    hot_right = F.broadcast(right_keys.join(hot, key, "left_semi"))
-    hot_rows = left.join(hot, key, "left_semi").join(hot_right, key, how)
-    cold_rows = left.join(hot, key, "left_anti").join(right_keys, key, how)
+SHARE = 0.001
+
+
+def hot_keys(df: DataFrame, key: str, share: float = SHARE) -> DataFrame:
+    """Non-null keys holding at least ``share`` of the rows of ``df``: a table of at
+    most 1 / share rows, materialised once."""
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return checkpointed(counts.where(F.col("_n") >= total * F.lit(share)).select(key))
+
+
+def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: DataFrame | None = None,
+                   share: float = SHARE) -> DataFrame:
+    """``left.join(right, key, how)``, with the hot keys of ``left`` joined by
+    broadcast and the rest by shuffle.
+
+    ``how`` is left_semi, left_anti, inner or left.  For inner and left joins ``right`` must
+    hold every key once, which bounds what is broadcast.  ``hot`` are the hot keys where they
+    are known already; others than those of ``left`` change the cost but not the result.
+    """
+    if how not in ("left_semi", "left_anti", "inner", "left"):
+        raise ValueError("split_hot_join handles left_semi, left_anti, inner and left joins")
+    hot = F.broadcast(hot_keys(left, key, share) if hot is None else hot)
+    right = right.where(F.col(key).isNotNull())
+    if how in ("left_semi", "left_anti"):
+        right = right.select(key).distinct()
+    hot_rows = left.join(hot, key, "left_semi").join(F.broadcast(right.join(hot, key, "left_semi")), key, how)
+    cold_rows = left.join(hot, key, "left_anti").join(right, key, how)
     return hot_rows.unionByName(cold_rows)

@@ -29,10 +29,11 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64, prefix
     register it in the session catalog; returns the table name.
 
     Two tables bucketed on the same key into the same number of buckets join
-    on that key without a shuffle on either side.
+    on that key without a shuffle on either side.  One task writes each bucket as one
+    file; choose ``buckets`` so that a bucket fits a task (about 256 MB).
     """
     name = table_name or f"{prefix}_by_{key.lower()}_{uuid.uuid4().hex[:10]}"
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(name))
     return name
 
@@ -49,10 +50,11 @@ def reviews_of(spark: SparkSession, table_name: str, reviewer: str | None) -> Da
     """All reviews of one reviewer from a bucketed table (exact match).
 
     Bucket pruning needs the scan to stay bucketed, so automatic bucketed-scan
-    removal is switched off for the session.
+    removal is switched off in a session of its own.
     """
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    df = spark.table(table_name)
+    lookup = spark.newSession()
+    lookup.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    df = lookup.table(table_name)
     if reviewer is None:
         return df.where(F.lit(False))
     return df.where(F.col("reviewerID") == F.lit(reviewer))
@@ -65,8 +67,11 @@ def bucketed_review_lookup(reviews: DataFrame, path: str, reviewer: str | None =
 
 
 def write_price_clustered(products: DataFrame, path: str, partitions: int = 64) -> None:
-    """Write products range-partitioned by price and sorted within files."""
-    (products.repartitionByRange(partitions, F.col("price").asc_nulls_first())
+    """Write products range-partitioned by price and sorted within files.
+
+    Ties in price, and products without one, spread over several files by asin.
+    """
+    (products.repartitionByRange(partitions, F.col("price").asc_nulls_first(), F.col("asin").asc_nulls_first())
      .sortWithinPartitions(F.col("price").asc_nulls_first())
      .write.mode("overwrite").parquet(path))
 

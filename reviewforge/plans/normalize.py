@@ -122,19 +122,30 @@ def clean_products(candidates: DataFrame, brands: DataFrame) -> DataFrame:
     return best.join(brands, "brand_name").select(*PRODUCT_COLUMNS)
 
 
+def lines_of_products(feed: DataFrame, products: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
+    """Feed lines whose sanitised asin is a surviving product's.
+
+    One product can hold a large share of lines: its rows are matched by
+    broadcast instead of being shuffled into one task.
+    """
+    lines = kept_lines(feed, skip).withColumn("_asin", sanitize_text("asin"))
+    return split_hot_join(lines, products.select(F.col("asin").alias("_asin")), "_asin", "left_semi").drop("_asin")
+
+
 def clean_reviews(feed: DataFrame, products: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
     """Distinct reviews (all seven fields, NULLs equal), sanitised, typed and
-    restricted to surviving products; a missing vote count becomes 0."""
-    distinct = kept_lines(feed, skip).select(*REVIEW_FIELDS).distinct()
+    restricted to surviving products; a missing vote count becomes 0.
+
+    Lines of lost products go first, so the review text is shuffled once, to find
+    the distinct rows.
+    """
+    distinct = lines_of_products(feed, products, skip).select(*REVIEW_FIELDS).distinct()
     cleaned = distinct.select(
         *[sanitize_text(c).alias(c) if c in REVIEW_TEXT_FIELDS else F.col(c) for c in REVIEW_FIELDS])
-    typed = cleaned.select(
+    return cleaned.select(
         "asin", "reviewerID", "unixReviewTime", "reviewText", "summary",
         F.col("overall").cast("int").alias("overall"),
         F.when(F.col("vote").isNull(), F.lit(0).cast("bigint")).otherwise(parse_votes("vote")).alias("vote"))
-    # One product can hold a large share of reviews: its rows are matched by
-    # broadcast instead of being shuffled into one task.
-    return split_hot_join(typed, products.select("asin"), "asin", "left_semi")
 
 
 def clean_customers(feed: DataFrame, reviews: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
@@ -289,25 +300,27 @@ def clean_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_categories(tables.review_feed(spark, base_dir))
 
 
-def _written(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    return write_normalized(tables.review_feed(spark, base_dir), tables.product_meta(spark, base_dir),
-                            work_dir(spark, "normalized"))
+def _candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checkpointed(product_candidates(tables.review_feed(spark, base_dir), tables.product_meta(spark, base_dir)))
 
 
 def clean_brands_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _written(spark, base_dir)["brands"]
+    return clean_brands(_candidates(spark, base_dir))
 
 
 def clean_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _written(spark, base_dir)["products"]
+    candidates = _candidates(spark, base_dir)
+    return clean_products(candidates, checkpointed(clean_brands(candidates)))
 
 
 def clean_reviews_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _written(spark, base_dir)["reviews"]
+    return clean_reviews(tables.review_feed(spark, base_dir), _candidates(spark, base_dir).select("asin").distinct())
 
 
 def clean_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _written(spark, base_dir)["customers"]
+    feed = tables.review_feed(spark, base_dir)
+    reviewed = lines_of_products(feed, _candidates(spark, base_dir).select("asin").distinct())
+    return clean_customers(feed, reviewed.select(sanitize_text("reviewerID").alias("reviewerID")))
 
 
 def normalize_json_feeds_job(spark: SparkSession, base_dir: str) -> DataFrame:

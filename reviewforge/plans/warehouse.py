@@ -4,13 +4,16 @@ The warehouse is a folder of Parquet tables (brands, categories, customers,
 products, reviews).  Loading makes customers and products unique by key
 (lowest hand-off line wins), parses helpful-vote text to integers and writes
 reviews batch by batch: the first batch replaces the table, later batches
-append.  A completion marker is written last, so a warehouse that exists is a
-complete one; loading is skipped when it exists unless ``replace`` is set.
+append.  A marker is emptied before the first write and filled after the last, so a
+load that was interrupted is done again; loading is skipped when the warehouse is
+complete unless ``replace`` is set.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from reviewforge.sources import tables
 WAREHOUSE_TABLES = ["brands", "categories", "customers", "products", "reviews"]
 REVIEW_FIELDS = ["asin", "reviewerID", "unixReviewTime", "reviewText", "summary", "overall", "vote"]
 MARKER = "_loaded"
+MARKER_SCHEMA = "table_name string, row_count bigint"
 
 
 def typed_reviews(review_fact: DataFrame) -> DataFrame:
@@ -35,7 +39,9 @@ def typed_reviews(review_fact: DataFrame) -> DataFrame:
 
 
 def warehouse_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/{MARKER}")
+    """Whether a complete warehouse is at ``path``; while one is loaded its marker is empty."""
+    marker = f"{path.rstrip('/')}/{MARKER}"
+    return path_exists(spark, marker) and not spark.read.schema(MARKER_SCHEMA).parquet(marker).isEmpty()
 
 
 def read_warehouse(spark: SparkSession, path: str) -> Warehouse:
@@ -66,6 +72,7 @@ def load_warehouse(categories: DataFrame, brands: DataFrame, customer_dim: DataF
     spark = categories.sparkSession
     root = path.rstrip("/")
     if replace or not warehouse_exists(spark, root):
+        spark.createDataFrame([], MARKER_SCHEMA).write.mode("overwrite").parquet(f"{root}/{MARKER}")
         brands.select("brand_name", "brand_id").write.mode("overwrite").parquet(f"{root}/brands")
         categories.select("category_id", "category").write.mode("overwrite").parquet(f"{root}/categories")
         first_customers(customer_dim).write.mode("overwrite").parquet(f"{root}/customers")
@@ -162,33 +169,31 @@ def merge_new_reviews(warehouse_path: str, new_rows: DataFrame, feed: DataFrame)
     """Append to the warehouse's review table each new row that equals no
     existing row on all seven columns (NULLs equal), and add customers for
     new reviewer ids with the name of their earliest feed line.  Running it
-    again with the same rows adds nothing.  Returns the merged review table.
+    again with the same rows adds nothing, and completes a run that stopped
+    between the two.  Returns the merged review table.
+
+    Of the existing rows only those with the hash of a new one are compared, so a
+    small batch does not shuffle the warehouse.
     """
     spark = new_rows.sparkSession
     root = warehouse_path.rstrip("/")
-    # Only whether a row exists matters, so existing copies are collapsed
-    # first (map-side); a review repeated many times cannot skew the join.
-    existing = spark.read.parquet(f"{root}/reviews").select(*REVIEW_FIELDS).distinct()
-    new = new_rows.select(*REVIEW_FIELDS)
-    same = None
-    for c in REVIEW_FIELDS:
-        cond = new[c].eqNullSafe(existing[c])
-        same = cond if same is None else same & cond
-    fresh = new.join(existing, same, "left_anti")
+    new = checkpointed(new_rows.select(*REVIEW_FIELDS, F.xxhash64(*REVIEW_FIELDS).alias("_hash")))
+    existing = (spark.read.parquet(f"{root}/reviews").select(*REVIEW_FIELDS, F.xxhash64(*REVIEW_FIELDS).alias("_hash"))
+                .join(new.select("_hash").distinct(), "_hash", "left_semi").distinct())
+    same = reduce(and_, (new[c].eqNullSafe(existing[c]) for c in REVIEW_FIELDS), new["_hash"] == existing["_hash"])
+    # Materialise both additions before appending, so neither append reads a
+    # table that it is writing.
+    fresh = checkpointed(new.join(existing, same, "left_anti").drop("_hash"))
     customers = spark.read.parquet(f"{root}/customers")
-    new_ids = (fresh.select("reviewerID").where(F.col("reviewerID").isNotNull()).distinct()
+    new_ids = (new.select("reviewerID").where(F.col("reviewerID").isNotNull()).distinct()
                .join(customers.select("reviewerID"), "reviewerID", "left_anti"))
     names = first_per_key(feed.where(F.col("reviewerID").isNotNull())
                           .select(sanitize_text("reviewerID").alias("reviewerID"), "reviewerName",
                                   "file_name", "line_no"),
                           ["reviewerID"], ["file_name", "line_no"]).select("reviewerID", "reviewerName")
-    added_customers = new_ids.join(names, "reviewerID", "left")
-    # Materialise both additions before appending, so neither append reads a
-    # table that it is writing.
-    fresh = checkpointed(fresh)
-    added_customers = checkpointed(added_customers)
+    added_customers = checkpointed(new_ids.join(names, "reviewerID", "left").select("reviewerID", "reviewerName"))
     fresh.write.mode("append").parquet(f"{root}/reviews")
-    added_customers.select("reviewerID", "reviewerName").write.mode("append").parquet(f"{root}/customers")
+    added_customers.write.mode("append").parquet(f"{root}/customers")
     return spark.read.parquet(f"{root}/reviews")
 
 

@@ -50,16 +50,17 @@ def _with_line_numbers(df: DataFrame) -> DataFrame:
     however large a file is.
     """
     scanned = df.select("*", F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_path").alias("_path"),
                         F.col("_metadata.file_block_start").alias("_split"),
                         F.monotonically_increasing_id().alias("_pos"))
-    chunks = scanned.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_rows"),
+    chunks = scanned.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_rows"),
                                                         F.min("_pos").alias("_first_pos"))
-    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    numbered = scanned.join(chunks.select("file_name", "_split", "_first_pos", "_before"),
-                            ["file_name", "_split"])
+    numbered = scanned.join(chunks.select("_path", "_split", "_first_pos", "_before"),
+                            ["_path", "_split"])
     line = F.col("_before") + (F.col("_pos") - F.col("_first_pos")) + F.lit(1)
-    return numbered.withColumn("line_no", line.cast("bigint")).drop("_split", "_pos", "_first_pos", "_before")
+    return numbered.withColumn("line_no", line.cast("bigint")).drop("_path", "_split", "_pos", "_first_pos", "_before")
 
 
 def read_review_lines(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def expected_price(text, thousands):
     t = t.split("-")[0].strip(SPACE)
     if t.startswith("<") or not PLAIN.fullmatch(t):
         return None
-    return float(t)
+    return float(t) if math.isfinite(float(t)) else None
 
 
 def expected_votes(text):

@@ -15,23 +15,32 @@ def test_split_equals_plain_join(spark, how):
     right_rows = [("hot",), ("k1",), ("k2",), (None,), ("k2",), ("zz",)]
     left = spark.createDataFrame(left_rows, "asin string, n int").repartition(4)
     right = spark.createDataFrame(right_rows, "asin string")
-    got = split_hot_join(left, right, "asin", how, share=0.05, counters=100)
+    got = split_hot_join(left, right, "asin", how, share=0.05)
     want = left.join(right.where("asin is not null").distinct(), "asin", how)
     assert_same_bag(spark_rows(got), spark_rows(want))
-    assert {r.asin for r in hot_keys(left, "asin", 0.05, 100).collect()} == {"hot"}
+    assert {r.asin for r in hot_keys(left, "asin", 0.05).collect()} == {"hot"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_split_equals_plain_join_with_unique_right_side(spark, how):
+    # Made-up rows: one product has a third of the rows, and some have none on the right.
+    rows = [("hot", i) for i in range(900)] + [(f"k{i % 300}", i) for i in range(1800)] + [(None, 7)] * 5
+    left = spark.createDataFrame(rows, "asin string, n int").repartition(4)
+    right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", None), ("zz", 4), (None, 5)], "asin string, category_id int")
+    assert_same_bag(spark_rows(split_hot_join(left, right, "asin", how, share=0.05)), spark_rows(left.join(right, "asin", how)))
 
 
 def test_rejects_other_joins(spark):
     df = spark.createDataFrame([("a",)], "asin string")
     with pytest.raises(ValueError):
-        split_hot_join(df, df, "asin", "inner")
+        split_hot_join(df, df, "asin", "full")
 
 
 def test_empty_and_null_only_partitions(spark):
     # Made-up rows spread so that several partitions hold no key at all.
     rows = [("a",)] * 5 + [(None,)] * 5
     df = spark.createDataFrame(rows, "asin string").repartition(12)
-    assert {r.asin for r in hot_keys(df, "asin", 0.1, 10).collect()} == {"a"}
+    assert {r.asin for r in hot_keys(df, "asin", 0.1).collect()} == {"a"}
     empty = df.where("asin = 'nothing'")
-    assert hot_keys(empty, "asin", 0.1, 10).count() == 0
+    assert hot_keys(empty, "asin", 0.1).count() == 0
     assert split_hot_join(empty, df, "asin", "left_semi").count() == 0
