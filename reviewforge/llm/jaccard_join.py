@@ -18,6 +18,8 @@ compared with the others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -132,15 +134,9 @@ def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.select("id", "text", bit).mapInArrow(distinct, "id long, shingles array<long>").join(ids, "id", "left_semi")
 
 
-def _linked(pairs: DataFrame, summaries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) that share enough shingles."""
-    side = {name: summaries.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-            for name in "ab"}
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
-                        F.lit(0).cast("long"), lambda total, bits: total + bits)
-    # Linked texts differ in at most a seventh of the sum of their sizes.
-    near = checkpointed(pairs.join(side["a"], "a").join(side["b"], "b").where(7 * apart <= F.col("n_a") + F.col("n_b"))
-                        .select("a", "b", "n_a", "n_b"))
+def _linked(near: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b, n_a, n_b) that share enough shingles."""
+    near = checkpointed(near)
     sets = checkpointed(shingle_sets(texts, near.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     both = (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
@@ -148,14 +144,16 @@ def _linked(pairs: DataFrame, summaries: DataFrame, texts: DataFrame) -> DataFra
     return checkpointed(both.where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
 
 
-def _may_link(n: str, place: str, other_n: str, other_place: str) -> F.Column:
-    """Whether two texts can be linked whose first common shingle is the given one of each.
+def _may_link(a: str, b: str) -> F.Column:
+    """Whether two texts that offer the same shingle can be linked.
 
-    Those offered before it are shingles that only one of the texts has; of these, linked texts have
-    at most a seventh of the sum of their sizes.
+    Linked texts have similar sizes, and at most a seventh of the sum of their sizes are shingles
+    that only one of them has.  Those offered before the first common one are such, and each
+    bit in which their sketches differ stands for one.
     """
-    sizes = 4 * F.least(n, other_n) >= 3 * F.greatest(n, other_n)
-    return sizes & (7 * (F.col(place) + F.col(other_place)) <= F.col(n) + F.col(other_n))
+    n_a, n_b, place_a, place_b = (F.col(f"{name}_{side}") for name in ("n", "place") for side in (a, b))
+    apart = reduce(add, (F.bit_count(F.col(f"sketch_{a}")[k].bitwiseXOR(F.col(f"sketch_{b}")[k])) for k in range(SKETCH_BITS // 64)))
+    return ((4 * F.least(n_a, n_b) >= 3 * F.greatest(n_a, n_b)) & (7 * (place_a + place_b) <= n_a + n_b) & (7 * apart <= n_a + n_b))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -172,27 +170,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     copies = checkpointed(filled.join(copies, "content").select("id", "first"))
     summaries = filled.join(copies.where("id = first").select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "content"])
 
-    offers = summaries.select("id", "n", "rare", F.posexplode("offers").alias("place", "shingle"))
+    offers = summaries.select("id", "n", "rare", "sketch", F.posexplode("offers").alias("place", "shingle"))
     # The most typical text of those that share a shingle has the fewest rare ones.
-    hubs = (offers.groupBy("shingle").agg(F.count("*").alias("times"), F.min(F.struct("rare", "id", "n", "place")).alias("hub"))
+    hubs = (offers.groupBy("shingle").agg(F.count("*").alias("times"), F.min(F.struct("rare", "id", "n", "place", "sketch")).alias("hub"))
             .where("times > 1").select("shingle", "hub"))
-    offers = checkpointed(offers.join(hubs, "shingle").select("shingle", "id", "n", "place", F.col("hub.id").alias("hub"),
-                                                              F.col("hub.n").alias("hub_n"), F.col("hub.place").alias("hub_place")))
-    first = (offers.where((F.col("id") != F.col("hub")) & _may_link("n", "place", "hub_n", "hub_place"))
-             .select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
-    links = _linked(first, summaries, texts)
+    sides = ("id", "n", "place", "sketch")
+    offers = checkpointed(offers.join(hubs, "shingle").select(
+        "shingle", *(F.col(name).alias(f"{name}_a") for name in sides), *(F.col(f"hub.{name}").alias(f"{name}_hub") for name in sides)))
+    first = (offers.where((F.col("id_a") != F.col("id_hub")) & _may_link("hub", "a"))
+             .select(F.col("id_hub").alias("a"), F.col("id_a").alias("b"), F.col("n_hub").alias("n_a"), F.col("n_a").alias("n_b")).distinct())
+    links = _linked(first, texts)
 
     found = connected_components(links, "a", "b")
-    parts = [found.select(F.col("node").alias(name), F.col("component_id").alias(f"{name}_part")) for name in ("id", "hub")]
-    rows = offers.join(parts[0], "id", "left").join(parts[1], "hub", "left").select(
-        "shingle", "id", "n", "place", F.coalesce("id_part", "id").alias("part"), F.coalesce("hub_part", "hub").alias("hub_part"))
-    rows = checkpointed(rows)
-    left = rows.where("part <> hub_part").select("shingle", *(F.col(name).alias(f"{name}_a") for name in ("id", "n", "place", "part")))
-    right = rows.select("shingle", *(F.col(name).alias(f"{name}_b") for name in ("id", "n", "place", "part")))
-    second = (left.join(right, "shingle").where((F.col("part_a") != F.col("part_b")) & _may_link("n_a", "place_a", "n_b", "place_b"))
-              .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct()
-              .join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    links = links.union(_linked(second, summaries, texts)).union(copies.select("id", "first"))
+    parts = [found.select(F.col("node").alias(f"id_{side}"), F.col("component_id").alias(f"part_{side}")) for side in ("a", "hub")]
+    rows = checkpointed(offers.join(parts[0], "id_a", "left").join(parts[1], "id_hub", "left").select(
+        "shingle", *(f"{name}_a" for name in sides), F.coalesce("part_a", "id_a").alias("part_a"), F.coalesce("part_hub", "id_hub").alias("part_hub")))
+    others = rows.select("shingle", *(F.col(f"{name}_a").alias(f"{name}_b") for name in (*sides, "part")))
+    second = (rows.where("part_a <> part_hub").join(others, "shingle")
+              .where((F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("part_hub")) | (F.col("id_a") < F.col("id_b")))
+                     & _may_link("a", "b"))
+              .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b").distinct())
+    links = links.union(_linked(second, texts)).union(copies.select("id", "first"))
     found = connected_components(links, "a", "b").withColumnRenamed("node", "id")
     return every.join(found, "id", "left").select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                                                   F.coalesce("component_id", "id").alias("component_id"))
