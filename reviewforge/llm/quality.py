@@ -22,7 +22,7 @@ from reviewforge.llm.words import NON_SPACE, row_of, slices, text_bytes, word_ha
 #: Labelled documents that the model holds at most, drawn by a hash of their id.
 SAMPLE = 4096
 #: Hashed terms of either kind, latent dimensions and voting neighbours.
-TERMS, DIMENSIONS, NEIGHBOURS = 1024, 64, 15
+TERMS, DIMENSIONS, NEIGHBOURS = 512, 64, 15
 #: Documents that score less are rejected.
 THRESHOLD = 0.3
 _KIND = np.arange(256, dtype=np.uint64)
@@ -41,7 +41,7 @@ def term_counts(column: pa.Array) -> np.ndarray:
     if len(data) > 2:
         kind = _KIND[data]
         runs = (kind[:-2] * np.uint64(65537) + kind[1:-1] * np.uint64(257) + kind[2:]) * np.uint64(0x9E3779B97F4A7C15)
-        cells.append(row_of(offsets)[:-2] * width + TERMS + (runs >> np.uint64(54)).astype(np.int64))
+        cells.append(row_of(offsets)[:-2] * width + TERMS + (runs >> np.uint64(55)).astype(np.int64))
     again = np.flatnonzero((words[1:] == words[:-1]) & (rows[1:] == rows[:-1]))
     cells.append(rows[again] * width + width - 1)
     return np.bincount(np.concatenate(cells), minlength=n * width).reshape(n, width).astype(np.float32)
