@@ -54,6 +54,8 @@ def _found(batch: pa.RecordBatch, vocabulary: np.ndarray) -> tuple[np.ndarray, .
     """Words of a batch that the sorted vocabulary holds, their rows and positions."""
     words, ends = word_hashes(batch.column("text"), ALPHANUMERIC)
     words = words.view(np.int64)
+    if not len(vocabulary):
+        return words[:0], words[:0], words[:0]
     place = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
     hit = np.flatnonzero(vocabulary[place] == words)
     rows = row_of(ends)[hit]
@@ -196,8 +198,9 @@ def report_contamination(documents: DataFrame, benchmark: DataFrame, size: int =
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """The documents that share no window with the benchmark, with all their columns."""
     found = benchmark_matches(documents, benchmark, size)[0].select(F.col("doc_id").alias("_found")).distinct()
-    key = F.coalesce(documents["doc_id"].cast("long"), F.xxhash64(documents["text"]))
-    return documents.join(found, key == F.col("_found"), "left_anti")
+    rows = documents.select(F.struct("*").alias("_row"))
+    key = F.coalesce(F.col("_row.doc_id").cast("long"), F.xxhash64("_row.text"))
+    return rows.join(found, key == F.col("_found"), "left_anti").select("_row.*")
 
 
 def report_contamination_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -118,14 +118,19 @@ def delete_later_copies(documents: DataFrame, min_words: int = MIN_WORDS, drop_e
     """
     cut = (later_copies(documents, min_words).groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
            .agg(F.collect_list(F.struct("first_line", "last_line")).alias("_cut")))
-    kept = F.filter(F.split("text", "\n"), lambda _, n: ~F.exists("_cut", lambda r: n.between(r["first_line"], r["last_line"])))
-    out = (_with_key(documents).join(cut, ["_doc", "_version"], "left")
-           .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))))
+    text = F.col("_row.text")
+    kept = F.filter(F.split(text, "\n"), lambda _, n: ~F.exists("_cut", lambda r: n.between(r["first_line"], r["last_line"])))
+    # The row travels as one value, so no column of its own can clash with the key.
+    rows = _with_key(documents.select("doc_id", "text", F.struct("*").alias("_row"))).select("_doc", "_version", "_row")
+    rows = rows.join(cut, ["_doc", "_version"], "left")
+    shorter = F.col("_row").withField("text", F.array_join(kept, "\n"))
+    rows = rows.withColumn("_row", F.when(F.col("_cut").isNull(), F.col("_row")).otherwise(shorter))
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+        longer = F.when(F.col("_cut").isNull(), F.col("_row.n_chars")).otherwise(F.length(text).cast("long"))
+        rows = rows.withColumn("_row", F.col("_row").withField("n_chars", longer))
     if drop_emptied:
-        out = out.where(F.col("_cut").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return out.select(documents.columns)
+        rows = rows.where(F.col("_cut").isNull() | text.rlike(r"[^\x20\x09-\x0D]"))
+    return rows.select("_row.*")
 
 
 def delete_later_copies_job(spark: SparkSession, tables: str) -> DataFrame:

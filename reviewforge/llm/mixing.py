@@ -160,11 +160,12 @@ def take_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget:
 
     Rows alike in id, source and size are taken alike.  A column of that name is replaced.
     """
-    sizes = word_count("text")
     taken = (mix_sources(documents, weights, budget, most).groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("source").alias("_source"))
              .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (sizes == F.col("_size"))
-    return documents.join(taken, same).withColumn("copies", F.col("_copies")).select(*[c for c in documents.columns if c != "copies"], "copies")
+    rows = documents.select(F.struct(*[c for c in documents.columns if c != "copies"]).alias("_row"))
+    same = (F.col("_row.doc_id").eqNullSafe(F.col("_id")) & F.col("_row.source").eqNullSafe(F.col("_source"))
+            & (word_count("_row.text") == F.col("_size")))
+    return rows.join(taken, same).select("_row.*", F.col("_copies").alias("copies"))
 
 
 def mix_sources_job(spark: SparkSession, tables: str) -> DataFrame:
