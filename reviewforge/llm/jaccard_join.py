@@ -115,9 +115,8 @@ def id_bitmap(ids: DataFrame) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, shingles): the distinct shingle hashes of the rows of (id, text) with one of the ids.
-
-    A bitmap of the ids, which lets few others through, spares a shuffle of all texts.
+    """(id, shingles): the distinct shingle hashes of the rows of (id, text) with one of the ids,
+    and of some others: a bitmap of the ids picks the rows, which spares a shuffle of all texts.
     """
     bitmap = id_bitmap(ids)
 
@@ -131,7 +130,7 @@ def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
     bit = F.pmod(F.hash("id"), F.lit(BITMAP_BITS)).cast("long").alias("bit")
-    return documents.select("id", "text", bit).mapInArrow(distinct, "id long, shingles array<long>").join(ids, "id", "left_semi")
+    return documents.select("id", "text", bit).mapInArrow(distinct, "id long, shingles array<long>")
 
 
 def _linked(near: DataFrame, texts: DataFrame) -> DataFrame:
@@ -141,7 +140,7 @@ def _linked(near: DataFrame, texts: DataFrame) -> DataFrame:
     both = (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return checkpointed(both.where(100 * shared >= 75 * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b"))
+    return checkpointed(both.where(100 * shared >= 75 * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
 
 
 def _may_link(a: str, b: str) -> F.Column:
@@ -168,15 +167,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     filled = every.where("n > 0 and id is not null")
     copies = filled.groupBy("content").agg(F.min("id").alias("first"))
     copies = checkpointed(filled.join(copies, "content").select("id", "first"))
-    summaries = filled.join(copies.where("id = first").select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "content"])
+    summaries = filled.join(copies.where("id = first").select("id").distinct(), "id", "left_semi")
 
-    offers = summaries.select("id", "n", "rare", "sketch", F.posexplode("offers").alias("place", "shingle"))
+    offers = summaries.select("id", "n", "rare", F.posexplode("offers").alias("place", "shingle"))
     # The most typical text of those that share a shingle has the fewest rare ones.
-    hubs = (offers.groupBy("shingle").agg(F.count("*").alias("times"), F.min(F.struct("rare", "id", "n", "place", "sketch")).alias("hub"))
-            .where("times > 1").select("shingle", "hub"))
+    hubs = (offers.groupBy("shingle").agg(F.count("*").alias("times"), F.min(F.struct("rare", "id", "n", "place")).alias("hub"))
+            .where("times > 1").select("shingle", *(F.col(f"hub.{name}").alias(f"{name}_hub") for name in ("id", "n", "place"))))
+    offers = checkpointed(offers.join(hubs, "shingle").drop("rare"))
+    # Sketches join those offers only that another text shares.
+    sketches = summaries.select("id", "sketch").join(offers.select("id").distinct(), "id", "left_semi")
+    sketches = checkpointed(sketches)
     sides = ("id", "n", "place", "sketch")
-    offers = checkpointed(offers.join(hubs, "shingle").select(
-        "shingle", *(F.col(name).alias(f"{name}_a") for name in sides), *(F.col(f"hub.{name}").alias(f"{name}_hub") for name in sides)))
+    offers = (offers.join(sketches, "id").join(sketches.toDF("id_hub", "sketch_hub"), "id_hub")
+              .select("shingle", *(F.col(name).alias(f"{name}_a") for name in sides), *(f"{name}_hub" for name in sides)))
     first = (offers.where((F.col("id_a") != F.col("id_hub")) & _may_link("hub", "a"))
              .select(F.col("id_hub").alias("a"), F.col("id_a").alias("b"), F.col("n_hub").alias("n_a"), F.col("n_a").alias("n_b")).distinct())
     links = _linked(first, texts)
