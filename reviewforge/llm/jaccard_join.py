@@ -75,10 +75,11 @@ def frequent_shingles(documents: DataFrame) -> np.ndarray:
 
 
 def summarise(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(id, n, rare, content, sketch, offers) of every row of (id, text).
+    """(id, n, rare, content, sketch, wide, offers) of every row of (id, text).
 
     ``n`` counts distinct shingles and ``rare`` those not frequent; texts with equal ``content``
-    have the same shingles.
+    have the same shingles.  ``wide`` is a sketch with at least two bits a shingle, and ``sketch`` the
+    same folded to SKETCH_BITS.
     """
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -86,22 +87,25 @@ def summarise(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
             if len(frequent):
                 known = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes
                 hashes = np.where(known, hashes | _FREQUENT, hashes)
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], []]
             for start, end in zip(ends[:-1], ends[1:]):
                 own = np.unique(hashes[start:end])
                 n, rare = len(own), int(np.searchsorted(own, _FREQUENT))
-                bits = np.bincount((own % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                size = max(SKETCH_BITS, 1 << (2 * n - 1).bit_length()) if n else SKETCH_BITS
+                bits = np.bincount((own % np.uint64(size)).astype(np.int64), minlength=size) & 1
+                wide = np.packbits(bits.astype(np.uint8)).view(np.int64)
                 offers = n // 4 + 1 if rare < 0.9 * n else min(n // 4 + 1, OFFERS)
                 plain = own & ~_FREQUENT
                 content = [n, int(np.bitwise_xor.reduce(plain).view(np.int64)), int(plain.sum(dtype=np.uint64).view(np.int64))] if n else [0]
-                for column, value in zip(columns, (n, rare, content, np.packbits(bits.astype(np.uint8)).view(np.int64),
-                                                   own[:offers].view(np.int64))):
+                short = np.bitwise_xor.reduce(wide.reshape(-1, SKETCH_BITS // 64), axis=0)
+                for column, value in zip(columns, (n, rare, content, short, wide, own[:offers].view(np.int64))):
                     column.append(value)
             lists = [pa.array(values, pa.list_(pa.int64())) for values in columns[2:]]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                                              *lists], ["id", "n", "rare", "content", "sketch", "offers"])
+                                              *lists], ["id", "n", "rare", "content", "sketch", "wide", "offers"])
 
-    return documents.mapInArrow(summary, "id long, n long, rare long, content array<long>, sketch array<long>, offers array<long>")
+    return documents.mapInArrow(summary, 
+        "id long, n long, rare long, content array<long>, sketch array<long>, wide array<long>, offers array<long>")
 
 
 def id_bitmap(ids: DataFrame) -> np.ndarray:
@@ -133,9 +137,19 @@ def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.select("id", "text", bit).mapInArrow(distinct, "id long, shingles array<long>")
 
 
-def _linked(near: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b, n_a, n_b) that share enough shingles."""
-    near = checkpointed(near)
+def _linked(near: DataFrame, summaries: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b, n_a, n_b) that share enough shingles.
+
+    Wide sketches judge them first.  Sizes of a pair are alike, so one of its sketches is at most
+    twice as wide as the other and is folded to fit.
+    """
+    width = F.least(F.size("wide_a"), F.size("wide_b"))
+    fitting = [F.when(F.size(wide) > width, F.zip_with(F.slice(wide, 1, width), F.slice(wide, width + 1, width), lambda x, y: x.bitwiseXOR(y)))
+               .otherwise(F.col(wide)) for wide in ("wide_a", "wide_b")]
+    apart = F.aggregate(F.zip_with(*fitting, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    for side in "ab":
+        near = near.join(summaries.select(F.col("id").alias(side), F.col("wide").alias(f"wide_{side}")), side)
+    near = checkpointed(near.where(7 * apart <= F.col("n_a") + F.col("n_b")).select("a", "b").distinct())
     sets = checkpointed(shingle_sets(texts, near.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     both = (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
@@ -182,7 +196,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
               .select("shingle", *(F.col(name).alias(f"{name}_a") for name in sides), *(f"{name}_hub" for name in sides)))
     first = (offers.where((F.col("id_a") != F.col("id_hub")) & _may_link("hub", "a"))
              .select(F.col("id_hub").alias("a"), F.col("id_a").alias("b"), F.col("n_hub").alias("n_a"), F.col("n_a").alias("n_b")).distinct())
-    links = _linked(first, texts)
+    links = _linked(first, summaries, texts)
 
     found = connected_components(links, "a", "b")
     parts = [found.select(F.col("node").alias(f"id_{side}"), F.col("component_id").alias(f"part_{side}")) for side in ("a", "hub")]
@@ -193,7 +207,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
               .where((F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("part_hub")) | (F.col("id_a") < F.col("id_b")))
                      & _may_link("a", "b"))
               .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b").distinct())
-    links = links.union(_linked(second, texts)).union(copies.select("id", "first"))
+    links = links.union(_linked(second, summaries, texts)).union(copies.select("id", "first"))
     found = connected_components(links, "a", "b").withColumnRenamed("node", "id")
     return every.join(found, "id", "left").select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                                                   F.coalesce("component_id", "id").alias("component_id"))
