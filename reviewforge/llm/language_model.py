@@ -1,17 +1,14 @@
-"""Score texts with a smoothed n-gram model run as a backoff automaton.
+"""Score texts with a smoothed n-gram model, a backoff automaton held as a table.
 
 The model spells a text: its lower-cased words, a space between them, and an end sign.
-States are the contexts of up to ORDER - 1 characters' bytes that are frequent enough.  A state
-has arcs for the bytes seen after it, with discounted probabilities, and a failure arc
-to the state of its context less the oldest byte, which carries the weight left over.  Failure
-arcs are resolved once, order by order, so scoring is one traversal from left to right that
-carries a state and adds up log-probabilities; many texts take each step together.
-
-Every training text is counted.  A context is a state from a fixed share of all bytes
-upwards, so the automaton has a bounded size however large the corpus is.
-
-The unigram base score needs the exact count of every word.  The most frequent words,
-a bounded table, are looked up in the tasks; all others are joined by a shuffle.
+States are the contexts of up to ORDER - 1 bytes, arcs the bytes seen after them.  An arc's
+discounted probability is interpolated with that of the state's context less the oldest byte;
+a byte not seen there takes this failure arc alone.
+
+Every training text is counted, and every context and arc counted is kept, so the model
+grows with the corpus.  Its arcs are rows of a table, split by context.  The most frequent
+arcs, a bounded table, are looked up in the tasks; all others are joined by a shuffle.  The
+same is done for the exact word counts of the unigram base score.
 """
 
 from __future__ import annotations
@@ -23,20 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewforge.llm.words import NON_SPACE, row_of, slices, text_bytes, word_hashes
+from reviewforge.llm.words import NON_SPACE, mix, row_of, slices, text_bytes, word_hashes
 from reviewforge.session import checkpointed, work_dir
 
 #: Bytes of an n-gram, 7 at most.
 ORDER = 7
-#: A context is a state if it holds this share of all positions: at most 1 / STATE_SHARE states an order.
-STATE_SHARE = 1 / (1 << 18)
-#: Arcs are kept from this share upwards; rarer ones take the failure arc.
-ARC_SHARE = 1 / (1 << 22)
-#: Signs rarer than this share one column.
-COMMON_SIGN = 1 / (1 << 14)
 DISCOUNT = 0.7
 #: Words from this share of all upwards, at most 1 / WORD_SHARE, are looked up in the tasks.
 WORD_SHARE = 1 / (1 << 20)
+#: The same for arcs.  The shares change the cost of scoring but not its result.
+ARC_SHARE = 1 / (1 << 24)
+#: Orders up to this one have at most 256 ** NEAR arcs and are held in memory; longer
+#: contexts are split by their latest NEAR bytes.
+NEAR = 3
 END, _SPACE = 10, 32
 
 _SIGN = np.arange(256, dtype=np.uint8)
@@ -65,86 +61,68 @@ def spelled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return signs, ends + np.arange(len(offsets))
 
 
-def packed_grams(signs: np.ndarray, offsets: np.ndarray, order: int = ORDER) -> np.ndarray:
+def packed_grams(signs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For every sign, itself in the lowest byte and those before it above; END stands before the first."""
-    place = np.arange(len(signs)) - np.repeat(offsets[:-1], np.diff(offsets))
     grams = signs.astype(np.uint64)
-    for back in range(1, order):
-        older = np.zeros(len(signs), np.uint64)
-        older[back:] = signs[:-back]
-        older[place < back] = 0
-        older[place == back - 1] = END
-        grams |= older << np.uint64(8 * back)
+    for back in (1, 2, 4):
+        grams[back:] |= grams[:-back] << np.uint64(8 * back)
+    grams &= np.uint64(_low_bytes(ORDER))
+    for place in range(ORDER - 1):
+        at = offsets[:-1][np.diff(offsets) > place] + place
+        grams[at] = grams[at] & np.uint64(_low_bytes(place + 1)) | np.uint64(END << 8 * (place + 1))
     return grams
 
 
-class Automaton:
-    """For each state and column of signs, the log10 probability and the next state.
+def _low_bytes(count: int) -> int:
+    return (1 << 8 * count) - 1
+
 
-    Signs too rare for a state share the last column, and its probability evenly.
+def interpolated(grams: np.ndarray, counts: np.ndarray, lower: np.ndarray, order: int) -> np.ndarray:
+    """The probability of each gram's last byte after the ``order`` - 1 before it.
+
+    ``lower`` has it for one byte less.  All grams that share such a context must be given.
     """
+    arcs, arc = np.unique(grams & _low_bytes(order), return_inverse=True)
+    times = np.bincount(arc, counts, len(arcs))
+    contexts, context = np.unique(arcs >> 8, return_inverse=True)
+    totals = np.bincount(context, times, len(contexts))[context]
+    followers = np.bincount(context, times > 0, len(contexts))[context]
+    seen = (totals > 0) & (arcs >> 8 * (order - 1) > 0)
+    totals = np.maximum(totals, 1)
+    own = np.where(seen, np.maximum(times - DISCOUNT, 0) / totals, 0)
+    return own[arc] + np.where(seen, DISCOUNT * followers / totals, 1)[arc] * lower
+
+
+class FrequentArcs:
+    """A hash table of fixed size from grams to values; grams without a free slot are left out.
+
+    Of grams that meet in a slot the last one given stays, so the most frequent ones come last.
+    """
+
+    SLOTS_LOG = 22
+    _FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray) -> None:
+        self.grams, self.values = np.zeros(1 << self.SLOTS_LOG, np.uint64), np.zeros(1 << self.SLOTS_LOG)
+        for factor in self._FACTORS:
+            slots = self._slots(grams, factor)
+            free = self.grams[slots] == 0
+            self.grams[slots[free]], self.values[slots[free]] = grams[free], values[free]
+            left = self.grams[slots] != grams
+            grams, values = grams[left], values[left]
+
+    def _slots(self, grams: np.ndarray, factor: int) -> np.ndarray:
+        return (mix(grams * np.uint64(factor)) >> np.uint64(64 - self.SLOTS_LOG)).astype(np.int64)
 
-    def __init__(self, totals: np.ndarray) -> None:
-        common = np.flatnonzero(totals >= max(1, COMMON_SIGN * totals.sum()))
-        self.column = np.full(256, len(common), np.int64)
-        self.column[common] = np.arange(len(common))
-        seen = np.bincount(self.column, totals, len(common) + 1) + 0.5
-        self.spread = float(np.log10(max(1, 256 - len(common))))
-        self.score = np.log10(seen / seen.sum()).astype(np.float32)[None, :]
-        self.next = np.zeros(self.score.shape, np.int32)
-        self.known, self.first = np.zeros(1, np.int64), 0
-
-    def add_states(self, length: int, arcs: np.ndarray, counts: np.ndarray, totals: np.ndarray, followers: np.ndarray) -> None:
-        """Add the contexts of ``length`` bytes, given every arc as context and sign, its
-        count, and the total and number of different followers of its context."""
-        contexts, where, at = np.unique(arcs >> 8, return_index=True, return_inverse=True)
-        totals, followers, start = totals[where], followers[where], len(self.score)
-        # A state is reached from that of all its bytes but the last, and falls back to all but the first.
-        parent = self.first + np.searchsorted(self.known, contexts >> 8)
-        fail = self.first + np.searchsorted(self.known, contexts & ((1 << 8 * (length - 1)) - 1))
-        self.next[parent, self.column[contexts & 255]] = start + np.arange(len(contexts))
-        low = 10.0 ** self.score[fail].astype(float)
-        chance, kept = np.zeros(low.shape), np.zeros(low.shape, bool)
-        np.add.at(chance, (at, self.column[arcs & 255]), np.maximum(counts - DISCOUNT, 0) / totals[at])
-        kept[at, self.column[arcs & 255]] = True
-        chance[kept] += (low * (DISCOUNT * followers / totals)[:, None])[kept]
-        left = (1 - chance.sum(1)) / np.maximum(1 - (low * kept).sum(1), 1e-12)
-        rows = np.where(kept, chance, low * np.maximum(left, 1e-12)[:, None])
-        self.score = np.concatenate([self.score, np.log10(rows / rows.sum(1, keepdims=True)).astype(np.float32)])
-        self.next = np.concatenate([self.next, self.next[fail]])
-        self.known, self.first = contexts, start
-
-    def log_probability(self, signs: np.ndarray, offsets: np.ndarray, piece: int = 1024) -> np.ndarray:
-        """The log10 probability of every row of signs.
-
-        Rows are cut into pieces that take their steps together.  A state depends on ORDER - 1
-        bytes at most, so a piece that first reads those before it comes to the state that one
-        traversal of the whole row would carry.
-        """
-        sizes, warm = np.diff(offsets), ORDER - 1
-        pieces = -(-sizes // piece)
-        rows = np.repeat(np.arange(len(sizes)), pieces)
-        number = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        begin = offsets[rows] + number * piece
-        end = np.minimum(begin + piece, offsets[rows + 1])
-        order = np.argsort(begin - end, kind="stable")
-        rows, number, begin, end = rows[order], number[order], begin[order], end[order]
-        columns, width = self.column[signs], self.score.shape[1]
-        score, step = self.score.ravel(), self.next.ravel()
-        state = np.where(number == 0, self.next[0, self.column[END]], 0).astype(np.int64)
-        for back in range(warm, 0, -1):
-            inner = np.flatnonzero(number > 0)
-            state[inner] = step[state[inner] * width + columns[begin[inner] - back]]
-        sums, lengths = np.zeros(len(rows)), end - begin
-        active = len(rows)
-        for k in range(int(lengths[0]) if len(rows) else 0):
-            while lengths[active - 1] <= k:
-                active = int(np.searchsorted(-lengths, -k, "left"))
-            cell = state[:active] * width + columns[begin[:active] + k]
-            sums[:active] += score[cell]
-            state[:active] = step[cell]
-        rare = np.add.reduceat(np.append(columns == width - 1, False).astype(np.int64), offsets[:-1]) if len(sizes) else sizes
-        return np.bincount(rows, sums, len(sizes)) - self.spread * rare
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of every gram, 0 for those left out, and the places of these."""
+        out, left = np.zeros(len(grams)), np.arange(len(grams))
+        for factor in self._FACTORS:
+            slots = self._slots(grams[left], factor)
+            found = self.grams[slots] == grams[left]
+            out[left[found]] = self.values[slots[found]]
+            left = left[~found]
+        return out, left
 
 
 def is_held_out(doc_id: F.Column) -> F.Column:
@@ -167,24 +145,59 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _tally(word_hashes(batch.column("text"))[0])
 
 
-def fit_automaton(documents: DataFrame) -> Automaton:
-    """Count the n-grams of all texts and build the automaton of the frequent contexts."""
-    spark, path = documents.sparkSession, work_dir(documents.sparkSession, "ngrams")
-    documents.select("text").mapInArrow(_count_grams, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path)
-    grams = spark.read.parquet(path)
-    signs = grams.groupBy(F.col("key").bitwiseAND(255).alias("key")).agg(F.sum("n").alias("n")).toArrow()
-    totals = np.bincount(signs["key"].to_numpy(), signs["n"].to_numpy(), 256)
-    model, size = Automaton(totals), float(totals.sum())
-    for length in range(1, ORDER):
-        arcs = (grams.groupBy(F.col("key").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("arc")).agg(F.sum("n").alias("n"))
-                .withColumn("context", F.shiftright("arc", 8)).where(F.shiftright("arc", 8 * length) != 0))
-        contexts = (arcs.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
-                    .where(F.col("total") >= max(2.0, STATE_SHARE * size)))
-        kept = arcs.where(F.col("n") >= ARC_SHARE * size).join(contexts, "context").select("arc", "n", "total", "followers").toArrow()
-        if not kept.num_rows:
-            break
-        model.add_states(length, *(kept[name].to_numpy() for name in kept.column_names))
-    return model
+def _whole_groups(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.Table]:
+    """Join sorted batches to tables of about ``size`` rows that never part equal values of a column."""
+    held, rows, enough = [], 0, size
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= enough:
+            table = pa.Table.from_batches(held)
+            values = table[column].to_numpy()
+            cut = int(np.searchsorted(values, values[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held, rows = table.slice(cut).to_batches(), rows - cut
+            enough = max(size, 2 * rows)
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, read from Parquet files, which take less room than a checkpoint."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def count_arcs(training: DataFrame) -> DataFrame:
+    """(key, n) for every n-gram of the texts."""
+    return _stored(training.select("text").mapInArrow(_count_grams, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "arcs")
+
+
+def weigh_arcs(grams: DataFrame) -> DataFrame:
+    """(key, n, value) for every row of (key, n), the n-grams of the training texts and any others with a
+    count of 0: the log10 probability of its last byte."""
+    short = grams.groupBy(F.col("key").bitwiseAND(_low_bytes(NEAR)).alias("key")).agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+    known, counts = short["key"].to_numpy(), short["n"].to_numpy()
+    signs = np.bincount(known & 255, counts, 256) + 0.5
+    chance = (signs / signs.sum())[known & 255]
+    for order in range(2, NEAR + 1):
+        chance = interpolated(known, counts, chance, order)
+    shared = grams.sparkSession.sparkContext.broadcast((known, chance))
+
+    def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, chance = shared.value
+        for table in _whole_groups(batches, "near"):
+            keys, counts = table["key"].to_numpy(), table["n"].to_numpy()
+            chances = chance[np.searchsorted(known, keys & _low_bytes(NEAR))]
+            for order in range(NEAR + 1, ORDER + 1):
+                chances = interpolated(keys, counts, chances, order)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts), pa.array(np.log10(chances))], ["key", "n", "value"])
+
+    near = F.shiftright("key", 8).bitwiseAND(_low_bytes(NEAR)).alias("near")
+    return (grams.select("key", "n", near).repartition("near").sortWithinPartitions("near")
+            .mapInArrow(value, "key long, n long, value double"))
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -204,35 +217,47 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     top = counts.where(F.col("n") >= WORD_SHARE * words).toArrow()
     order = np.argsort(top["word"].to_numpy())
     frequent, times = top["word"].to_numpy()[order], top["n"].to_numpy()[order]
-    shared = spark.sparkContext.broadcast((vars(fit_automaton(training)), frequent, np.log10((times + 0.5) / scale)))
+    arcs = count_arcs(training)
+    signs = arcs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = weigh_arcs(arcs).where(F.col("n") >= ARC_SHARE * signs).toArrow().sort_by("n")
+    common = FrequentArcs(common["key"].to_numpy().view(np.uint64), common["value"].to_numpy())
+    shared = spark.sparkContext.broadcast((common.grams, common.values, frequent, np.log10((times + 0.5) / scale)))
     end_score = float(np.log10((ends + 0.5) / scale))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, frequent, worth = shared.value
-        model = object.__new__(Automaton)
-        vars(model).update(tables)
-        for batch in slices(batches):
+        common = object.__new__(FrequentArcs)
+        common.grams, common.values, frequent, worth = shared.value
+        for batch in slices(batches, size=1 << 20):
             hashes, offsets = word_hashes(batch.column("text"))
             hashes, rows = hashes.view(np.int64), row_of(offsets)
             place = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
             known = frequent[place] == hashes if len(frequent) else np.zeros(len(hashes), bool)
             base = np.bincount(rows[known], worth[place[known]], batch.num_rows) + end_score
             rest = np.concatenate([[0], np.cumsum(~known)])[offsets]
+            signs, bounds = spelled(batch.column("text"))
+            grams = packed_grams(signs, bounds)
+            values, left = common.look_up(grams)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(offsets) + 1), pa.array(np.diff(offsets) - np.diff(rest) + (ends > 0)), pa.array(base),
-                 pa.array(model.log_probability(*spelled(batch.column("text")))),
-                 pa.ListArray.from_arrays(rest.astype(np.int32), hashes[~known])],
-                ["doc_id", "n_tokens", "known", "base", "score", "rest"])
+                 pa.array(np.add.reduceat(values, bounds[:-1])),
+                 pa.ListArray.from_arrays(rest.astype(np.int32), hashes[~known]),
+                 pa.ListArray.from_arrays(np.searchsorted(left, bounds).astype(np.int32), grams[left].view(np.int64))],
+                ["doc_id", "n_tokens", "known", "base", "score", "rest", "arcs"])
 
     scored = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, n_tokens long, known long, base double, score double, rest array<long>")
-    scored = checkpointed(scored.withColumn("row", F.monotonically_increasing_id()))
+        score, "doc_id long, n_tokens long, known long, base double, score double, rest array<long>, arcs array<long>")
+    scored = _stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     rest = (scored.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row")
             .agg(F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / scale)).alias("rest_score")))
-    return (scored.drop("rest").join(rest, "row", "left")
+    rare = scored.select("row", F.explode("arcs").alias("key"))
+    arcs = weigh_arcs(_stored(arcs.union(rare.select("key", F.lit(0).cast("long"))).groupBy("key").agg(F.sum("n").alias("n")), "arcs"))
+    rare = (rare.join(arcs.select("key", "value"), "key").groupBy("row")
+            .agg(F.sum("value").alias("rare_score")))
+    return (scored.drop("rest", "arcs").join(rest, "row", "left").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("base") + F.coalesce("rest_score", F.lit(0.0))).alias("base_score"), "score"))
+                    (F.col("base") + F.coalesce("rest_score", F.lit(0.0))).alias("base_score"),
+                    (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score")))
 
 
 def score_texts_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,9 @@ Documents have extra columns whose names the operators use for themselves.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,14 +114,54 @@ def test_language_model(spark, odd):
     assert all(r.n_known == 0 and r.train_tokens == 0 for r in unseen) and language_model.score_texts(empty(odd), odd).count() == 0
 
 
-def test_automaton_rows_are_distributions_and_pieces_agree(spark, odd):
+def test_arcs_are_distributions():
     import numpy as np
     import pyarrow as pa
 
-    model = language_model.fit_automaton(odd)
-    assert np.allclose((10.0 ** model.score.astype(float)).sum(1), 1, atol=1e-4)
-    signs, offsets = language_model.spelled(pa.array([words(4, 500), "", "a"]))
-    assert np.allclose(model.log_probability(signs, offsets, 64), model.log_probability(signs, offsets, 1 << 20), atol=1e-2)
+    grams, times = np.unique(language_model.packed_grams(*language_model.spelled(pa.array([words(4, 500), "", "a"]))), return_counts=True)
+    contexts = np.unique(grams >> np.uint64(8))
+    keys = np.unique((contexts[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)).ravel()).view(np.int64)
+    counts = np.zeros(len(keys), np.int64)
+    counts[np.searchsorted(keys, grams.view(np.int64))] = times
+    chance = np.full(len(keys), 1 / 256)
+    for order in range(2, language_model.ORDER + 1):
+        chance = language_model.interpolated(keys, counts, chance, order)
+        assert np.allclose(chance.reshape(-1, 256).sum(1), 1)
+
+
+def spelling_score(text, training):
+    """The log10 probability of a text of lower-case words, counted one sign at a time."""
+    counts = Counter()
+    for learnt in training:
+        signs = "\n" + learnt + "\n"
+        counts.update(signs[max(0, end - size):end] for end in range(2, len(signs) + 1) for size in range(1, min(end, language_model.ORDER) + 1))
+    after = {}
+    for gram, n in counts.items():
+        after.setdefault(gram[:-1], []).append(n)
+    signs, total = "\n" + text + "\n", 0.0
+    for end in range(2, len(signs) + 1):
+        chance = (counts[signs[end - 1]] + 0.5) / (sum(after[""]) + 128)
+        for size in range(2, min(end, language_model.ORDER) + 1):
+            gram = signs[end - size:end]
+            if seen := after.get(gram[:-1]):
+                chance = (max(counts[gram] - language_model.DISCOUNT, 0) + language_model.DISCOUNT * len(seen) * chance) / sum(seen)
+        total += math.log10(chance)
+    return total
+
+
+@pytest.mark.parametrize("share", [language_model.ARC_SHARE, 1e-3, 1.0])
+def test_spelling_scores_do_not_depend_on_what_is_looked_up(spark, monkeypatch, share):
+    monkeypatch.setattr(language_model, "ARC_SHARE", share)
+    training, others = [words(k, 40) for k in range(8)] + ["a"], [words(50, 30), words(1, 20), "zz top", ""]
+    frame = documents(spark, [(k, text, "a") for k, text in enumerate(training + others)])
+    got = {r.doc_id: r.score for r in language_model.score_texts(frame, frame.where(F.col("doc_id") < len(training))).collect()}
+    assert got == pytest.approx({k: spelling_score(text, training) for k, text in enumerate(training + others)})
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rare = "quartz jinx vortex pylon"
+    frame = documents(spark, [(k, rare, "a") for k in range(3)] + [(k, words(k, 50_000), "a") for k in range(3, 8)])
+    assert language_model.score_texts(frame.where("doc_id = 0"), frame).first().score > -3
 
 
 def test_line_dedup(spark, odd):
