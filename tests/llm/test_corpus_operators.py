@@ -197,6 +197,13 @@ def test_embeddings(spark):
     assert embedding_dedup.near_vectors(empty(frame)).count() == 0
 
 
+def test_quality_tells_a_large_vocabulary_apart():
+    import pyarrow as pa
+
+    counts = quality.term_counts(pa.array([words(1, 3000)]))
+    assert (counts[0, :quality.TERMS] > 0).sum() > 900 and counts.shape[1] == 2 * quality.TERMS + 1
+
+
 def test_quality(spark, odd):
     good = [(k, words(k, 60), "a") for k in range(200)]
     poor = [(k, " ".join(w.upper() + "!!" for w in words(k, 60).split()), "a") for k in range(200, 300)]
