@@ -35,9 +35,6 @@ SKETCH_BITS = 512
 #: Shingles in this share of the documents, and in this many, are frequent.  Which ones count as
 #: frequent, and how many of them are known, changes the cost of the join but not its result.
 FREQUENT_SHARE, FREQUENT_COUNT, FREQUENT_MOST = 1 / 2000, 20, 1 << 17
-#: A document of mostly rare shingles offers so many at most.  A linked text misses all of them with
-#: a chance below 1e-10.
-OFFERS = 32
 #: Bits of the map of ids whose shingle sets are compared.
 BITMAP_BITS = 1 << 24
 _FREQUENT = np.uint64(1 << 63)
@@ -94,11 +91,10 @@ def summarise(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                 size = max(SKETCH_BITS, 1 << (2 * n - 1).bit_length()) if n else SKETCH_BITS
                 bits = np.bincount((own % np.uint64(size)).astype(np.int64), minlength=size) & 1
                 wide = np.packbits(bits.astype(np.uint8)).view(np.int64)
-                offers = n // 4 + 1 if rare < 0.9 * n else min(n // 4 + 1, OFFERS)
                 plain = own & ~_FREQUENT
                 content = [n, int(np.bitwise_xor.reduce(plain).view(np.int64)), int(plain.sum(dtype=np.uint64).view(np.int64))] if n else [0]
                 short = np.bitwise_xor.reduce(wide.reshape(-1, SKETCH_BITS // 64), axis=0)
-                for column, value in zip(columns, (n, rare, content, short, wide, own[:offers].view(np.int64))):
+                for column, value in zip(columns, (n, rare, content, short, wide, own[:n // 4 + 1].view(np.int64))):
                     column.append(value)
             lists = [pa.array(values, pa.list_(pa.int64())) for values in columns[2:]]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),

@@ -197,6 +197,14 @@ def test_embeddings(spark):
     assert embedding_dedup.near_vectors(empty(frame)).count() == 0
 
 
+def test_long_texts_offer_enough_shingles_to_find_every_link(spark):
+    import numpy as np
+
+    texts = documents(spark, [(1, words(1, 1000), "a"), (2, "", "a")]).select(F.col("doc_id").alias("id"), "text")
+    got = {r.id: (r.n, len(r.offers)) for r in jaccard_join.summarise(texts, np.zeros(0, np.uint64)).collect()}
+    assert got[1] == (996, 250) and got[2][0] == 0
+
+
 def test_quality_tells_a_large_vocabulary_apart():
     import pyarrow as pa
 
