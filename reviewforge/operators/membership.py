@@ -5,8 +5,7 @@ row when the parent is empty, unknown for a NULL child key, and never true
 when the parent holds a NULL.  Spark plans a literal ``NOT IN`` as a
 broadcast nested-loop join; here it is an equi-join against the distinct
 non-NULL parent keys plus two one-row aggregates (parent size and parent
-NULL count) used as scalar subqueries.  Row-level anti joins split hot child
-keys off first (:mod:`reviewforge.operators.skew`).
+NULL count) used as scalar subqueries.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewforge.operators.skew import split_hot_join
-
 
 def parent_keys(parent: DataFrame, key: str, alias: str) -> DataFrame:
     """Distinct non-NULL keys of ``parent`` under the name ``alias``."""
@@ -48,7 +45,7 @@ def not_in_condition(child_key: Column, matched: Column, parent: DataFrame,
 def rows_not_in(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows (duplicates kept) for which ``child_key NOT IN parent`` is true."""
     keys = parent.select(F.col(parent_key).alias(child_key))
-    unmatched = split_hot_join(child, keys, child_key, "left_anti")
+    unmatched = child.join(keys, child_key, "left_anti")
     size, nulls = _size_and_nulls(parent, parent_key)
     return unmatched.where((size == 0) | (F.col(child_key).isNotNull() & (nulls == 0)))
 
@@ -56,4 +53,4 @@ def rows_not_in(child: DataFrame, child_key: str, parent: DataFrame, parent_key:
 def rows_without_match(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose key equals no non-NULL parent key; NULL child keys included."""
     keys = parent.select(F.col(parent_key).alias(child_key))
-    return split_hot_join(child, keys, child_key, "left_anti")
+    return child.join(keys, child_key, "left_anti")

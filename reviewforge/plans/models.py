@@ -20,7 +20,6 @@ from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewforge.operators.skew import hot_keys, split_hot_join
 from reviewforge.session import checkpointed
 from reviewforge.sources import tables
 
@@ -33,13 +32,13 @@ def fit_rating_effects(train: DataFrame, rounds: int = 3, reg_user: float = 10.0
     mu = train.agg(F.avg(F.col("overall").cast("double"))).first()[0]
     rows = checkpointed(train.select("reviewerID", "asin", F.col("overall").cast("double").alias("r")))
     users = rows.select("reviewerID").distinct().withColumn("bu", F.lit(0.0))
-    items, hot = None, hot_keys(rows, "asin")
+    items = None
     for _ in range(rounds):
         items = checkpointed(rows.join(users, "reviewerID", "left")
                              .groupBy("asin")
                              .agg((F.sum(F.col("r") - mu - F.coalesce(F.col("bu"), F.lit(0.0))) /
                                    (F.count(F.lit(1)) + reg_item)).alias("bi")))
-        users = checkpointed(split_hot_join(rows, items, "asin", "left", hot)
+        users = checkpointed(rows.join(items, "asin", "left")
                              .groupBy("reviewerID")
                              .agg((F.sum(F.col("r") - mu - F.coalesce(F.col("bi"), F.lit(0.0))) /
                                    (F.count(F.lit(1)) + reg_user)).alias("bu")))
@@ -49,7 +48,7 @@ def fit_rating_effects(train: DataFrame, rounds: int = 3, reg_user: float = 10.0
 def predict_ratings(rows: DataFrame, mu: float, users: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``prediction``: mean plus effects, clipped to the 1..5 star range."""
     raw = F.lit(mu) + F.coalesce(F.col("bu"), F.lit(0.0)) + F.coalesce(F.col("bi"), F.lit(0.0))
-    return (split_hot_join(rows.join(users, "reviewerID", "left"), items, "asin", "left", hot_keys(rows, "asin"))
+    return (rows.join(users, "reviewerID", "left").join(items, "asin", "left")
             .withColumn("prediction", F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)))
             .drop("bu", "bi"))
 

@@ -33,7 +33,6 @@ from reviewforge.functions.text import (DEFAULT_MISSING_TOKENS, category_from_fi
                                         is_missing, parse_price, parse_votes, sanitize_text)
 from reviewforge.operators.dedupe import first_per_key
 from reviewforge.operators.ids import dense_ids, ordered_ids
-from reviewforge.operators.skew import split_hot_join
 from reviewforge.session import checkpointed, work_dir
 from reviewforge.sources import tables
 
@@ -123,13 +122,9 @@ def clean_products(candidates: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def lines_of_products(feed: DataFrame, products: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
-    """Feed lines whose sanitised asin is a surviving product's.
-
-    One product can hold a large share of lines: its rows are matched by
-    broadcast instead of being shuffled into one task.
-    """
+    """Feed lines whose sanitised asin is a surviving product's."""
     lines = kept_lines(feed, skip).withColumn("_asin", sanitize_text("asin"))
-    return split_hot_join(lines, products.select(F.col("asin").alias("_asin")), "_asin", "left_semi").drop("_asin")
+    return lines.join(products.select(F.col("asin").alias("_asin")), "_asin", "left_semi").drop("_asin")
 
 
 def clean_reviews(feed: DataFrame, products: DataFrame, skip: Iterable[str] = ()) -> DataFrame:
@@ -154,7 +149,7 @@ def clean_customers(feed: DataFrame, reviews: DataFrame, skip: Iterable[str] = (
     lines = (kept_lines(feed, skip).where(F.col("reviewerID").isNotNull())
              .select(sanitize_text("reviewerID").alias("reviewerID"),
                      sanitize_text("reviewerName").alias("reviewerName"), "file_name", "line_no"))
-    kept = split_hot_join(lines, reviews.select("reviewerID"), "reviewerID", "left_semi")
+    kept = lines.join(reviews.select("reviewerID"), "reviewerID", "left_semi")
     return first_per_key(kept, ["reviewerID"], ["file_name", "line_no"],
                          keep=["reviewerID", "reviewerName", "file_name", "line_no"]).select(
         "reviewerID", "reviewerName")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewforge.operators.skew import hot_keys, split_hot_join
 from reviewforge.functions.text import parse_votes, utc_date_of_epoch
 from reviewforge.plans.staged import PRODUCTS_FIRST_SQL, staged_warehouse
 from reviewforge.sources import tables
@@ -38,7 +37,7 @@ def reviewer_profile(reviews: DataFrame, products: DataFrame) -> DataFrame:
                      F.sum(F.col("overall").cast("bigint")).alias("s"),
                      F.min("unixReviewTime").alias("t0"), F.max("unixReviewTime").alias("t1")))
     prods = products.select("asin", "category_id").where(F.col("asin").isNotNull())
-    joined = split_hot_join(per_pair, prods, "asin", "left", hot_keys(reviews.select("asin"), "asin"))
+    joined = per_pair.join(prods, "asin", "left")
     return (joined.groupBy("reviewerID")
             .agg(F.sum("n").alias("review_count"),
                  F.count("asin").alias("distinct_products"),
@@ -66,7 +65,7 @@ def category_overview(reviews: DataFrame, products: DataFrame, categories: DataF
                      F.sum("review_count").alias("review_count"),
                      _ratio(F.sum("s"), F.sum("n_rated")).alias("avg_rating")))
     pairs = reviews.select("asin", "reviewerID").where(F.col("asin").isNotNull()).distinct()
-    reviewer_cats = (split_hot_join(pairs, prods, "asin", "inner", hot_keys(reviews.select("asin"), "asin")).select("category_id", "reviewerID").distinct()
+    reviewer_cats = (pairs.join(prods, "asin").select("category_id", "reviewerID").distinct()
                      .join(cats, "category_id").select("category", "reviewerID").distinct())
     reviewers = reviewer_cats.groupBy("category").agg(F.count("reviewerID").alias("distinct_reviewers"))
     names = cats.select("category").distinct()

@@ -1,46 +1,32 @@
-"""Hot-key splitting gives the plain join's result and broadcasts the hot part."""
+"""A product with a large share of all reviews does not end up in one task."""
 
 from __future__ import annotations
 
 import pytest
-
-from reviewforge.operators.skew import hot_keys, split_hot_join
-from tests.conftest import assert_same_bag, spark_rows
-
-
-@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
-def test_split_equals_plain_join(spark, how):
-    # Made-up rows: one key holds about a third of the left side, some keys are NULL.
-    left_rows = [("hot", i) for i in range(900)] + [(f"k{i % 300}", i) for i in range(1800)] + [(None, 7)] * 5
-    right_rows = [("hot",), ("k1",), ("k2",), (None,), ("k2",), ("zz",)]
-    left = spark.createDataFrame(left_rows, "asin string, n int").repartition(4)
-    right = spark.createDataFrame(right_rows, "asin string")
-    got = split_hot_join(left, right, "asin", how, share=0.05)
-    want = left.join(right.where("asin is not null").distinct(), "asin", how)
-    assert_same_bag(spark_rows(got), spark_rows(want))
-    assert {r.asin for r in hot_keys(left, "asin", 0.05).collect()} == {"hot"}
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_split_equals_plain_join_with_unique_right_side(spark, how):
-    # Made-up rows: one product has a third of the rows, and some have none on the right.
-    rows = [("hot", i) for i in range(900)] + [(f"k{i % 300}", i) for i in range(1800)] + [(None, 7)] * 5
-    left = spark.createDataFrame(rows, "asin string, n int").repartition(4)
-    right = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", None), ("zz", 4), (None, 5)], "asin string, category_id int")
-    assert_same_bag(spark_rows(split_hot_join(left, right, "asin", how, share=0.05)), spark_rows(left.join(right, "asin", how)))
-
-
-def test_rejects_other_joins(spark):
-    df = spark.createDataFrame([("a",)], "asin string")
-    with pytest.raises(ValueError):
-        split_hot_join(df, df, "asin", "full")
-
-
-def test_empty_and_null_only_partitions(spark):
-    # Made-up rows spread so that several partitions hold no key at all.
-    rows = [("a",)] * 5 + [(None,)] * 5
-    df = spark.createDataFrame(rows, "asin string").repartition(12)
-    assert {r.asin for r in hot_keys(df, "asin", 0.1).collect()} == {"a"}
-    empty = df.where("asin = 'nothing'")
-    assert hot_keys(empty, "asin", 0.1).count() == 0
-    assert split_hot_join(empty, df, "asin", "left_semi").count() == 0
+from pyspark.sql import functions as F
+
+# Thresholds fit for the test's few rows; the defaults suit partitions of hundreds of megabytes.
+SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
+         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_dominant_product_is_spread_over_tasks(spark, how):
+    # Made-up reviews: one product has a third of them.
+    rows = (spark.range(0, 60_000, numPartitions=12)
+            .select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("p"), F.col("id") % 2000)).alias("asin"), F.xxhash64("id").alias("reviewerID")))
+    products = spark.range(2000).select(F.concat(F.lit("p"), "id").alias("asin"), (F.col("id") % 7).alias("category_id"))
+    if how != "left_anti":
+        products = products.union(spark.createDataFrame([("hot", 1)], "asin string, category_id long"))
+    before = {key: spark.conf.get(key) for key in SMALL}
+    try:
+        for key, value in SMALL.items():
+            spark.conf.set(key, value)
+        joined = rows.join(products, "asin", how)
+        parts = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("asin") == "hot").alias("hot")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    hot = [part.hot for part in parts if part.hot]
+    assert sum(hot) == 20_000 and max(hot) < 10_000
