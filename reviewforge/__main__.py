@@ -19,8 +19,8 @@ import sys
 
 from reviewforge.session import build_session
 
-MODULES = ["analytics", "approximate", "audit", "cleaning", "communities", "feeds", "layout", "legacy",
-           "models", "normalize", "quality", "summaries", "warehouse"]
+MODULES = ["analytics", "approximate", "audit", "cleaning", "combined", "communities", "feeds", "history", "layout", "legacy",
+           "models", "normalize", "quality", "recommend", "repair", "review_words", "summaries", "warehouse"]
 
 
 def available_jobs() -> dict:

@@ -20,6 +20,7 @@ from reviewforge.plans.staged import CUSTOMERS_FIRST_SQL, PRODUCTS_FIRST_SQL, st
 from reviewforge.session import work_dir
 
 PRODUCT_COLUMNS = ["asin", "category_id", "title", "description", "price", "brand_id"]
+AUDIT_CHECKS = ["audit_brand_nulls", "audit_category_nulls", "audit_product_nulls", "audit_product_orphans", "audit_customer_nulls"]
 REVIEW_COLUMNS = ["asin", "reviewerID", "unixReviewTime", "reviewText", "summary", "overall", "vote"]
 
 
@@ -110,6 +111,19 @@ def audit_warehouse(products: DataFrame, categories: DataFrame, brands: DataFram
     return spark.read.parquet(output_path)
 
 
+def audit_summary(violations_table: DataFrame) -> DataFrame:
+    """Per check of :func:`audit_warehouse`: its violations, and how many products, categories and brands they involve.
+
+    The ids are read back from the JSON records; a check whose records lack an id counts 0 of it.
+    """
+    ids = F.from_json("record", "asin string, category_id bigint, brand_id bigint")
+    found = (violations_table.select("check_name", ids.alias("ids")).groupBy("check_name")
+             .agg(F.count("*").alias("violations"), F.count_distinct("ids.asin").alias("distinct_asins"),
+                  F.count_distinct("ids.category_id").alias("distinct_category_ids"), F.count_distinct("ids.brand_id").alias("distinct_brand_ids")))
+    checks = violations_table.sparkSession.createDataFrame([(name,) for name in AUDIT_CHECKS], "check_name string")
+    return checks.join(found, "check_name", "left").fillna(0)
+
+
 # --------------------------------------------------------------------------
 # reference SQL (DuckDB, over the staged tables)
 
@@ -153,6 +167,22 @@ SELECT * FROM review_fact r
 WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.reviewerID = r.reviewerID)
 """
 
+AUDIT_SUMMARY_SQL = f"""
+WITH products AS {PRODUCTS_FIRST_SQL},
+     customers AS {CUSTOMERS_FIRST_SQL},
+     rejected AS (
+       SELECT 'audit_brand_nulls' AS check_name, NULL AS asin, NULL AS category_id, brand_id FROM brand_dim WHERE brand_name IS NULL OR brand_id IS NULL
+       UNION ALL SELECT 'audit_category_nulls', NULL, category_id, NULL FROM category_dim WHERE category IS NULL OR category_id IS NULL
+       UNION ALL SELECT 'audit_product_nulls', asin, category_id, brand_id FROM products WHERE asin IS NULL OR category_id IS NULL
+       UNION ALL SELECT 'audit_product_orphans', asin, category_id, brand_id FROM products
+                 WHERE category_id NOT IN (SELECT category_id FROM category_dim) OR brand_id NOT IN (SELECT brand_id FROM brand_dim)
+       UNION ALL SELECT 'audit_customer_nulls', NULL, NULL, NULL FROM customers WHERE reviewerID IS NULL)
+SELECT check_name, count(r.check_name) AS violations, count(DISTINCT asin) AS distinct_asins,
+       count(DISTINCT category_id) AS distinct_category_ids, count(DISTINCT brand_id) AS distinct_brand_ids
+FROM (SELECT unnest(['audit_brand_nulls', 'audit_category_nulls', 'audit_product_nulls', 'audit_product_orphans', 'audit_customer_nulls']) AS check_name)
+LEFT JOIN rejected r USING (check_name) GROUP BY check_name
+"""
+
 
 # --------------------------------------------------------------------------
 # runners
@@ -197,3 +227,7 @@ def audit_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame:
     w = staged_warehouse(spark, base_dir)
     return audit_warehouse(w.products, w.categories, w.brands, w.customers,
                            work_dir(spark, "violations"))
+
+
+def audit_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit_summary(audit_warehouse_job(spark, base_dir))

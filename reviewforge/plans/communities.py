@@ -1,10 +1,13 @@
-"""Reviewer communities: reviewers connected through products reviewed in common."""
+"""Reviewer communities, connected through products in common, and rings, who reviewed several at about the same time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from reviewforge.operators.graph import bipartite_components
+from reviewforge.operators.graph import bipartite_components, connected_components
+from reviewforge.operators.overlap import pairs_by_member
+from reviewforge.session import checkpointed
 from reviewforge.sources import tables
 
 
@@ -15,5 +18,46 @@ def reviewer_communities(reviews: DataFrame) -> DataFrame:
                                 "reviewerID", "asin")
 
 
+def close_reviewers(reviews: DataFrame, days: int = 30, min_shared: int = 2) -> DataFrame:
+    """(a, b), a before b: reviewers who reviewed at least ``min_shared`` products both within ``days`` of each other.
+
+    In an order that all share, each reviewer leaves out the ``min_shared`` - 1 most reviewed of their products when pairs are
+    proposed; two linked reviewers still have one in common.  So the most popular products pair nobody but those who
+    reviewed several of them.  Pairs are proposed within spans of time and then counted by their exact times.
+    """
+    width = days * 86_400
+    rows = checkpointed(reviews.where("asin is not null and reviewerID is not null and unixReviewTime is not null")
+                        .select("reviewerID", "asin", F.col("unixReviewTime").alias("at")).distinct())
+    popular = rows.groupBy("asin").agg(F.count_distinct("reviewerID").alias("n")).where("n > 1")
+    shared = rows.select("reviewerID", "asin").distinct().join(popular, "asin")
+    place = F.row_number().over(Window.partitionBy("reviewerID").orderBy(F.desc("n"), "asin"))
+    offered = shared.withColumn("place", place).where(F.col("place") >= min_shared).select("reviewerID", "asin")
+    # Every review lies in two spans, so two that are close enough have one in common.
+    span = F.floor(F.col("at") / (width + 1))
+    spans = (rows.join(offered, ["reviewerID", "asin"])
+             .select(F.col("reviewerID").alias("grp"), "asin", F.explode(F.array(span, span + 1)).alias("span"))
+             .select("grp", F.struct("asin", "span").alias("member")).distinct())
+    proposed = checkpointed(pairs_by_member(spans).distinct())
+    both = (proposed.join(rows.toDF("a", "asin", "at_a"), "a").join(rows.toDF("b", "asin", "at_b"), ["b", "asin"])
+            .where(F.abs(F.col("at_a") - F.col("at_b")) <= width))
+    return both.groupBy("a", "b").agg(F.count_distinct("asin").alias("shared")).where(F.col("shared") >= min_shared).select("a", "b")
+
+
+def reviewer_rings(reviews: DataFrame, days: int = 30, min_shared: int = 2) -> DataFrame:
+    """Every reviewer linked to another by :func:`close_reviewers`, with the ring that links lead to.
+
+    ``ring_id`` is the ring's least reviewerID (byte order).
+    """
+    links = checkpointed(close_reviewers(reviews, days, min_shared))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("reviewerID")).groupBy("reviewerID").agg(F.count("*").alias("linked_reviewers"))
+    rings = checkpointed(connected_components(links, "a", "b").toDF("reviewerID", "ring_id"))
+    sizes = rings.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
+    return rings.join(sizes, "ring_id").join(degrees, "reviewerID").select("reviewerID", "ring_id", "ring_size", "linked_reviewers")
+
+
 def reviewer_communities_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviewer_communities(tables.review_fact(spark, base_dir))
+
+
+def reviewer_rings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviewer_rings(tables.review_fact(spark, base_dir))

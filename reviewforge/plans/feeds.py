@@ -98,6 +98,26 @@ CATALOG_TABLES = ["review_feed", "product_meta", "legacy_feed", "category_dim",
                   "product_dim", "customer_dim", "review_fact"]
 
 
+def _distinct_by_digest(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the distinct rows, nulls equal.  A digest stands for the texts, so these are not shuffled."""
+    return rows.select(*columns, F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("_digest")).distinct().drop("_digest")
+
+
+def compare_review_sources(legacy: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per marketplace of the legacy export: how it and the JSON feed rate the products that both rate.
+
+    Repeated reviews count once.  Each shared product counts once in the means; without shared products these are null.
+    """
+    old = (_distinct_by_digest(legacy, ["marketplace", "product_id", "star_rating"])
+           .groupBy("marketplace", "product_id").agg(F.avg("star_rating").alias("legacy_rating")))
+    new = (_distinct_by_digest(feed.where("asin is not null").select(*REVIEW_FIELDS), ["asin", "overall"])
+           .groupBy(F.col("asin").alias("product_id")).agg(F.avg("overall").alias("feed_rating")).where("feed_rating is not null"))
+    shared = F.col("legacy_rating").isNotNull() & F.col("feed_rating").isNotNull()
+    return (old.join(new, "product_id", "left").groupBy("marketplace")
+            .agg(F.count("product_id").alias("legacy_products"), F.count_if(shared).alias("shared_products"),
+                 F.avg(F.when(shared, F.col("legacy_rating"))).alias("legacy_rating"), F.avg(F.when(shared, F.col("feed_rating"))).alias("feed_rating")))
+
+
 # reference SQL (DuckDB)
 
 SELECT_REVIEW_FILES_SQL = "SELECT * FROM review_feed WHERE contains(file_name, '_5')"
@@ -139,6 +159,15 @@ FROM legacy_feed
 """
 
 
+COMPARE_REVIEW_SOURCES_SQL = """
+WITH legacy AS (SELECT marketplace, product_id, avg(star_rating) AS rating FROM (SELECT DISTINCT * FROM legacy_feed) GROUP BY ALL),
+     feed AS (SELECT asin, avg(overall) AS rating
+              FROM (SELECT DISTINCT asin, reviewerID, unixReviewTime, reviewText, summary, overall, vote FROM review_feed) GROUP BY asin)
+SELECT marketplace, count(DISTINCT product_id) AS legacy_products, count(*) FILTER (l.rating IS NOT NULL AND f.rating IS NOT NULL) AS shared_products,
+       avg(l.rating) FILTER (f.rating IS NOT NULL) AS legacy_rating, avg(f.rating) FILTER (l.rating IS NOT NULL) AS feed_rating
+FROM legacy l LEFT JOIN feed f ON f.asin = l.product_id GROUP BY marketplace
+"""
+
 # runners
 
 def select_review_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,3 +188,7 @@ def merge_review_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog_summary([(name, tables.read_table(spark, base_dir, name)) for name in CATALOG_TABLES])
+
+
+def compare_review_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return compare_review_sources(tables.legacy_feed(spark, base_dir), tables.review_feed(spark, base_dir))

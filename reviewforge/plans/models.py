@@ -29,7 +29,7 @@ SPLIT_TIME = 1514764800  # 2018-01-01 00:00:00 UTC
 def fit_rating_effects(train: DataFrame, rounds: int = 3, reg_user: float = 10.0,
                        reg_item: float = 5.0) -> tuple[float, DataFrame, DataFrame]:
     """(mean, reviewer effects, product effects) fitted on (reviewerID, asin, overall)."""
-    mu = train.agg(F.avg(F.col("overall").cast("double"))).first()[0]
+    mu = train.agg(F.avg(F.col("overall").cast("double"))).first()[0] or 0.0
     rows = checkpointed(train.select("reviewerID", "asin", F.col("overall").cast("double").alias("r")))
     users = rows.select("reviewerID").distinct().withColumn("bu", F.lit(0.0))
     items = None
@@ -64,6 +64,34 @@ def rating_factor_model(reviews: DataFrame, split_time: int = SPLIT_TIME) -> Dat
         "reviewerID", "asin", "unixReviewTime", "overall", "prediction")
 
 
+def fair_product_ratings(reviews: DataFrame, shrink: float = 5.0, tolerance: float = 1e-4) -> DataFrame:
+    """Per product: its reviews, their mean rating, and the rating that is left after correcting for its reviewers.
+
+    A rating is the mean of all, an effect of the product and one of the reviewer.  The effects make least the squared
+    errors plus ``shrink`` times their own squares, which draws those with few reviews to zero.  Fitting either side in turn comes
+    closer to the one solution by about the same factor each round; rounds end when what is left, judged by
+    that factor, is less than ``tolerance``.
+    """
+    rated = reviews.where("asin is not null and reviewerID is not null and overall is not null")
+    mean = rated.agg(F.avg("overall")).first()[0] or 0.0
+    rows = checkpointed(rated.groupBy("asin", "reviewerID").agg(F.count("*").alias("n"), F.sum(F.col("overall") - F.lit(mean)).alias("above")))
+    items = checkpointed(rows.groupBy("asin").agg((F.sum("above") / (F.sum("n") + shrink)).alias("q")))
+    last = None
+    while True:
+        users = (rows.join(items, "asin").groupBy("reviewerID")
+                 .agg((F.sum(F.col("above") - F.col("n") * F.col("q")) / (F.sum("n") + shrink)).alias("b")))
+        new = rows.join(users, "reviewerID").groupBy("asin").agg((F.sum(F.col("above") - F.col("n") * F.col("b")) / (F.sum("n") + shrink)).alias("new"))
+        both = checkpointed(items.join(new, "asin"))
+        step = both.agg(F.max(F.abs(F.col("new") - F.col("q")))).first()[0] or 0.0
+        items = both.select("asin", F.col("new").alias("q"))
+        factor = min(step / last, 0.999) if last else 0.999
+        if step * factor / (1 - factor) < tolerance:
+            break
+        last = step
+    counts = rows.groupBy("asin").agg(F.sum("n").alias("review_count"), (F.sum("above") / F.sum("n") + mean).alias("avg_rating"))
+    return counts.join(items, "asin").select("asin", "review_count", "avg_rating", (F.col("q") + mean).alias("fair_rating"))
+
+
 def text_pipeline(num_features: int = 1 << 18) -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}']+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
@@ -95,3 +123,7 @@ def rating_factor_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_text_classifier_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rating_text_classifier(tables.review_fact(spark, base_dir))
+
+
+def fair_product_ratings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fair_product_ratings(tables.review_fact(spark, base_dir))

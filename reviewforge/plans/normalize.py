@@ -77,27 +77,27 @@ def split_entities(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def usable_metadata(meta: DataFrame, missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS) -> DataFrame:
+    """The metadata lines that say everything about a product: asin, meta_line, title, description (compact
+    JSON array text), price (parsed) and brand_name (tabs and newlines removed)."""
+    rows = meta.select("asin", F.col("line_no").alias("meta_line"), "title", F.to_json(F.col("description")).alias("description"),
+                       F.col("price").alias("price_text"), F.col("brand").alias("brand_text"))
+    usable = ~(is_missing("title", missing_tokens) | is_missing("description", missing_tokens)
+               | is_missing("price_text", missing_tokens) | is_missing("brand_text", missing_tokens))
+    typed = rows.where(usable).select("asin", "meta_line", "title", "description", parse_price("price_text").alias("price"),
+                                      clean_brand_name("brand_text").alias("brand_name"))
+    return typed.where(F.col("price").isNotNull() & (F.length("brand_name") > 0))
+
+
 def product_candidates(feed: DataFrame, meta: DataFrame, skip: Iterable[str] = (),
                        missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS) -> DataFrame:
-    """Reviewed (asin, category_id) pairs joined to every metadata line of the
-    asin, keeping only usable ones: asin, category_id, title, description
-    (compact JSON array text), price (parsed), brand_name (tabs and newlines
-    removed), the first review line of the pair and the metadata line."""
+    """Reviewed (asin, category_id) pairs joined to every usable metadata line of
+    the asin, with the first review line of the pair."""
     lines = split_entities(tag_source_category(feed, skip))["products"].where(F.col("asin").isNotNull())
     pairs = (lines.groupBy("asin", "category_id")
              .agg(F.min(F.struct("file_name", "line_no")).alias("first_line")))
-    meta_rows = meta.select("asin", F.col("line_no").alias("meta_line"), "title",
-                            F.to_json(F.col("description")).alias("description"),
-                            F.col("price").alias("price_text"), F.col("brand").alias("brand_text"))
-    joined = pairs.join(meta_rows, "asin")
-    usable = ~(is_missing("title", missing_tokens) | is_missing("description", missing_tokens)
-               | is_missing("price_text", missing_tokens) | is_missing("brand_text", missing_tokens))
-    typed = (joined.where(usable)
-             .select("asin", "category_id", "title", "description",
-                     parse_price("price_text").alias("price"),
-                     clean_brand_name("brand_text").alias("brand_name"),
-                     "first_line", "meta_line"))
-    return typed.where(F.col("price").isNotNull() & (F.length("brand_name") > 0))
+    return pairs.join(usable_metadata(meta, missing_tokens), "asin").select(
+        "asin", "category_id", "title", "description", "price", "brand_name", "first_line", "meta_line")
 
 
 def clean_brands(candidates: DataFrame) -> DataFrame:
@@ -230,6 +230,18 @@ SELECT CAST(row_number() OVER (ORDER BY file_name) - 1 AS BIGINT) AS category_id
 FROM (SELECT DISTINCT file_name FROM review_feed)
 """
 
+_MISSING_SQL = ", ".join(f"'{token}'" for token in DEFAULT_MISSING_TOKENS)
+
+USABLE_METADATA_SQL = rf"""
+SELECT asin, line_no AS meta_line, TRY_CAST(numeral AS DOUBLE) AS price, brand_name
+FROM (SELECT asin, line_no, regexp_replace(brand, '[\t\n]', '', 'g') AS brand_name,
+             regexp_extract(regexp_replace(split_part(replace(price, '$', ''), '-', 1), '^\s+|\s+$', '', 'g'),
+                            '^([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') AS numeral
+      FROM product_meta
+      WHERE title NOT IN ({_MISSING_SQL}) AND description IS NOT NULL AND price NOT IN ({_MISSING_SQL}) AND brand NOT IN ({_MISSING_SQL}))
+WHERE numeral <> '' AND brand_name <> ''
+"""
+
 _CANDIDATES_SQL = r"""
 WITH cats AS (
   SELECT file_name, CAST(row_number() OVER (ORDER BY file_name) - 1 AS BIGINT) AS category_id

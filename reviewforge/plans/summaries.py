@@ -172,6 +172,25 @@ def brand_rating_trend(reviews: DataFrame, products: DataFrame, brands: DataFram
             .agg(F.sum("n").alias("review_count"), _ratio(F.sum("s"), F.sum("n_rated")).alias("avg_rating")))
 
 
+def review_cube(reviews: DataFrame, products: DataFrame, categories: DataFrame, brands: DataFrame) -> DataFrame:
+    """Reviews, distinct reviewers and mean rating for every mix of category, brand and year, with all subtotals.
+
+    ``by_category``, ``by_brand`` and ``by_year`` tell a subtotal from a group whose name or year is unknown.  Reviews are
+    first added up by reviewer within the finest groups, so that eight groupings repeat those sums and not the reviews.
+    """
+    named = (products.where("asin is not null").select("asin", "category_id", "brand_id")
+             .join(categories.select("category_id", "category").where("category_id is not null"), "category_id", "left")
+             .join(brands.where("brand_id is not null").groupBy("brand_id").agg(F.min("brand_name").alias("brand_name")), "brand_id", "left"))
+    groups = ["category", "brand_name", "year"]
+    sums = (reviews.select("asin", "reviewerID", "overall", F.year(utc_date_of_epoch("unixReviewTime")).alias("year"))
+            .join(named.select("asin", "category", "brand_name"), "asin", "left").groupBy(*groups, "reviewerID")
+            .agg(F.count("*").alias("n"), F.count("overall").alias("rated"), F.sum(F.col("overall").cast("bigint")).alias("stars")))
+    flags = [(F.grouping(column) == 0).alias(f"by_{name}") for column, name in zip(groups, ("category", "brand", "year"))]
+    return (sums.cube(*groups).agg(*flags, F.sum("n").alias("review_count"), F.count_distinct("reviewerID").alias("reviewers"),
+                                   _ratio(F.sum("stars"), F.sum("rated")).alias("avg_rating"))
+            .select("by_category", "by_brand", "by_year", *groups, "review_count", "reviewers", "avg_rating"))
+
+
 # reference SQL (DuckDB)
 
 HELPFUL_REVIEWERS_SQL = r"""
@@ -257,6 +276,18 @@ FROM (SELECT DISTINCT * FROM legacy_feed) GROUP BY marketplace, product_category
 """
 
 
+REVIEW_CUBE_SQL = f"""
+WITH products AS {PRODUCTS_FIRST_SQL},
+     brands AS (SELECT brand_id, min(brand_name) AS brand_name FROM brand_dim WHERE brand_id IS NOT NULL GROUP BY brand_id),
+     rows AS (SELECT c.category, b.brand_name, year(make_timestamp(r.unixReviewTime * 1000000))::INTEGER AS year, r.reviewerID, r.overall
+              FROM review_fact r LEFT JOIN products p ON p.asin = r.asin LEFT JOIN category_dim c ON c.category_id = p.category_id
+              LEFT JOIN brands b ON b.brand_id = p.brand_id)
+SELECT grouping(category) = 0 AS by_category, grouping(brand_name) = 0 AS by_brand, grouping(year) = 0 AS by_year, category, brand_name, year,
+       count(*) AS review_count, count(DISTINCT reviewerID) AS reviewers, avg(overall) AS avg_rating
+FROM rows GROUP BY CUBE (category, brand_name, year)
+"""
+
+
 # runners
 
 def product_review_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,3 +325,8 @@ def helpful_reviewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def brand_rating_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     w = staged_warehouse(spark, base_dir)
     return brand_rating_trend(w.reviews, w.products, w.brands)
+
+
+def review_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = staged_warehouse(spark, base_dir)
+    return review_cube(w.reviews, w.products, w.categories, w.brands)
