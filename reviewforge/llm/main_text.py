@@ -2,7 +2,7 @@
 
 A page becomes a tree of its block elements.  Trees of one host are aligned by simple
 tree matching: two nodes match if their names do, and their children are paired in order so
-that most nodes match.  The aligned trees add up to the host's wrapper, in which nodes
+that most nodes match.  The aligned trees add up to the host's wrapper, in which blocks
 with the same text on every page are template and the others are slots.  The main text is what
 stands in the slots of the subtree that holds most of the varying text, less menus,
 notices, adverts, forms, comments and the like, which elements and class names tell.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,25 +35,28 @@ BLOCKS = CONTAINERS | {"address", "aside", "blockquote", "dd", "details", "dialo
 #: Elements that never hold main text.
 ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script", "select",
          "style", "svg", "template", "textarea", "title"}
-#: Words in class, id or role that mark such parts.
+#: Words in class, id or role that mark such parts.  Some do so only alone, at the end of a name or before a part of a page.
 ASIDE_WORDS = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])")
+    r"(?:^|[^a-z])(?:(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter"
+    r"|popup|promo\w*|repl(?:y|ies)|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])"
+    r"|(?:notice|related|share)(?:$|\s|[-_](?:articles|bar|box|buttons?|content|icons?|items|links|list|news|pages|posts|products|stories|topics)(?:$|[^a-z])))")
 #: Distinct pages that must agree on a text before it counts as template.
 AGREEING = 5
-#: Wrapper nodes found on fewer pages of a host are left out when wrappers are stored.
+#: Blocks nested deeper are read as text of the block at this depth.
+DEEPEST = 100
+#: Wrapper nodes found on fewer pages of a host are left out once the wrappers of all its pages are merged.
 RARE = 0.01
 #: Wrappers of all hosts are broadcast up to this size; beyond it pages and wrappers are shuffled by host.
 BROADCAST_CHARS = 50_000_000
 
 
 class Node:
-    """A block element: its name, its children in order (nodes and texts), whether it is aside."""
+    """A block element: its name, its children in order (nodes and texts), whether it is aside and whether it lies in such a one."""
 
-    __slots__ = ("name", "tag", "children", "aside")
+    __slots__ = ("name", "tag", "children", "aside", "hidden")
 
     def __init__(self, name: str, tag: str, aside: bool) -> None:
-        self.name, self.tag, self.aside = name, tag, aside
+        self.name, self.tag, self.aside, self.hidden = name, tag, aside, aside
         self.children: list[Node | str] = []
 
 
@@ -61,6 +65,13 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("", "", False)
         self.open, self.text = [self.root], []
+        self.opened = Counter()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # not a section that the parser knows
+            return self.parse_bogus_comment(i)
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -79,13 +90,19 @@ class _TreeBuilder(HTMLParser):
             return
         self.flush()
         if self.open[-1].tag == "p" and tag in BLOCKS or self.open[-1].tag == tag in ("li", "dd", "dt", "tr", "td"):
-            self.open.pop()
+            self.opened[self.open.pop().tag] -= 1
         marks = " ".join(value for key, value in attrs if value and key in ("class", "id", "role")).lower() if attrs else ""
-        in_article = any(node.tag in ("article", "main") for node in self.open)
+        in_article = self.opened["article"] or self.opened["main"]
         aside = tag in ASIDE or tag == "header" and not in_article or bool(marks and tag not in ("html", "body") and ASIDE_WORDS.search(marks))
         node = Node(f"{tag} {re.sub(r'[0-9]+', '', marks)}".strip(), tag, aside)
-        self.open[-1].children.append(node)
+        above = self.open[-1]
+        node.hidden = above.hidden or aside
+        if len(self.open) < DEEPEST or aside and not above.hidden:
+            above.children.append(node)
+        else:
+            node.children = above.children
         self.open.append(node)
+        self.opened[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -96,9 +113,10 @@ class _TreeBuilder(HTMLParser):
         if tag not in BLOCKS and tag not in ASIDE:
             return
         self.flush()
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
+        while self.opened[tag]:
+            closed = self.open.pop().tag
+            self.opened[closed] -= 1
+            if closed == tag:
                 return
 
 
@@ -120,23 +138,27 @@ def texts_of(node: Node, template: frozenset[int] = frozenset()) -> Iterator[str
             yield from texts_of(child, template)
 
 
+def own_text(node: Node) -> int:
+    """A checksum of the text right under a node."""
+    return zlib.crc32(" ".join(child for child in node.children if isinstance(child, str)).encode())
+
+
 def wrapper_of(node: Node) -> dict:
-    """A page as a wrapper: name, text (its checksum, null once it varies), size of the text
+    """A page as a wrapper: name, texts (checksums that all its pages have), size of the text
     outside aside nodes, pages, children.  Neighbours of one name without blocks inside are one node."""
-    own, children = [], []
+    size, children = 0, []
     for child in node.children:
         if isinstance(child, str):
-            own.append(child)
+            size += len(child)
             continue
         made = wrapper_of(child)
+        size += made["size"]
         if children and children[-1]["name"] == made["name"] and not made["children"] and not children[-1]["children"]:
-            children[-1]["text"] = zlib.crc32(f"{children[-1]['text']} {made['text']}".encode())
+            children[-1]["texts"] = sorted({*children[-1]["texts"], *made["texts"]})
             children[-1]["size"] += made["size"]
         else:
             children.append(made)
-    text = " ".join(own)
-    size = 0 if node.aside else len(text) + sum(child["size"] for child in children)
-    return {"name": node.name, "text": zlib.crc32(text.encode()), "size": size, "pages": 1, "children": children}
+    return {"name": node.name, "texts": [] if children else [own_text(node)], "size": 0 if node.aside else size, "pages": 1, "children": children}
 
 
 def _matches(a: dict, b: dict) -> int:
@@ -176,7 +198,7 @@ def merge_wrappers(a: dict, b: dict) -> dict:
         if k < len(a["children"]):
             children.append(merge_wrappers(a["children"][k], b["children"][m]))
         i, j = k + 1, m + 1
-    return {"name": a["name"], "text": a["text"] if a["text"] == b["text"] else None, "size": a["size"] + b["size"],
+    return {"name": a["name"], "texts": sorted({*a["texts"]} & {*b["texts"]}), "size": a["size"] + b["size"],
             "pages": a["pages"] + b["pages"], "children": children}
 
 
@@ -184,8 +206,8 @@ def _common(wrapper: dict, least: float) -> dict:
     return wrapper | {"children": [_common(child, least) for child in wrapper["children"] if child["pages"] >= least]}
 
 
-def _stored(wrapper: dict, seen: set[int]) -> tuple[str, list[int]]:
-    return json.dumps(_common(wrapper, RARE * wrapper["pages"])), sorted(seen)[:AGREEING]
+def _stored(wrapper: dict, seen: set[int], least: float = 0) -> tuple[str, list[int]]:
+    return json.dumps(_common(wrapper, least * wrapper["pages"])), sorted(seen)[:AGREEING]
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,12 +231,12 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield stored()
 
 
-def _merge_rows(rows: pd.DataFrame) -> pd.DataFrame:
+def _merge_rows(rows: pd.DataFrame, least: float = 0) -> pd.DataFrame:
     merged, seen = None, set()
     for text, marks in sorted(zip(rows["wrapper"], map(tuple, rows["seen"]))):
         merged = json.loads(text) if merged is None else merge_wrappers(merged, json.loads(text))
         seen |= {int(mark) for mark in marks}
-    return pd.DataFrame([(rows["host"].iloc[0], *_stored(merged, seen))], columns=["host", "wrapper", "seen"])
+    return pd.DataFrame([(rows["host"].iloc[0], *_stored(merged, seen, least))], columns=["host", "wrapper", "seen"])
 
 
 def induce_wrappers(pages: DataFrame, fan_in: int = 64) -> DataFrame:
@@ -224,7 +246,8 @@ def induce_wrappers(pages: DataFrame, fan_in: int = 64) -> DataFrame:
     """
     schema = "host string, wrapper string, seen array<long>"
     parts = pages.select("host", "html").mapInArrow(_add_up, schema).withColumn("part", F.floor(F.spark_partition_id() / fan_in))
-    return (parts.groupBy("host", "part").applyInPandas(_merge_rows, schema).groupBy("host").applyInPandas(_merge_rows, schema))
+    merged = parts.groupBy("host", "part").applyInPandas(lambda rows: _merge_rows(rows), schema)
+    return merged.groupBy("host").applyInPandas(lambda rows: _merge_rows(rows, RARE), schema)
 
 
 def main_text(tree: Node, wrapper: dict, distinct: int) -> str:
@@ -243,9 +266,10 @@ def main_text(tree: Node, wrapper: dict, distinct: int) -> str:
         made = [wrapper_of(run[0]) for run in runs]
         for k, m in _pairs(slot["children"], made)[1]:
             below = slot["children"][k]
-            if distinct >= AGREEING and below["text"] is not None and not below["children"] and below["pages"] > 0.9 * wrapper["pages"]:
-                template.update(id(node) for node in runs[m])
-            main.setdefault(id(below), runs[m][0])
+            if distinct >= AGREEING and below["texts"] and not below["children"] and below["pages"] > 0.9 * wrapper["pages"]:
+                template.update(id(node) for node in runs[m] if own_text(node) in below["texts"])
+            if len(runs[m]) == 1:
+                main[id(below)] = runs[m][0]
             if below["children"]:
                 align(below, runs[m][0])
 

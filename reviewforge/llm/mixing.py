@@ -93,7 +93,7 @@ def flight(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> np
 
 def _fly(rows: pd.DataFrame) -> pd.DataFrame:
     """Balance a block, long documents first, so that those left open are short."""
-    rows = rows.sort_values(["size", "draw", "row"], ascending=[False, True, True], ignore_index=True)
+    rows = rows.sort_values(["size", "draw"], ascending=[False, True], ignore_index=True)
     rng = np.random.default_rng(abs(int(rows["draw"].iloc[0])))
     rows["chance"] = flight(rows["chance"].to_numpy(), rows["size"].to_numpy(float), rng)
     return rows
@@ -138,16 +138,18 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, budg
     empty text has size 0 and is taken zero times, repeated rows count each.  An
     empty table gives an empty result.  Other columns are ignored.
     """
-    # One number for each row, so that rows which share an id stay apart.
-    sizes = checkpointed(documents.select("doc_id", "source", word_count("text").alias("size"),
-                                          F.monotonically_increasing_id().alias("row")))
+    # Equal rows are numbered, so that draws depend on what the rows are and not on how the table is split.
+    same = ["doc_id", "source", "size"]
+    sizes = (documents.select("doc_id", "source", word_count("text").alias("size"))
+             .withColumn("copy", F.row_number().over(Window.partitionBy(*same).orderBy(F.lit(0)))))
+    sizes = checkpointed(sizes.withColumn("row", F.monotonically_increasing_id()))
     targets = source_targets(sizes, weights, budget, most).withColumnRenamed("source", "_source")
     rated = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source")))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rated = checkpointed(rated.drop("_source").withColumn("base", F.floor(rate + _EPS))
                          .withColumn("chance", F.when(F.col("size") > 0, F.greatest(rate - F.floor(rate + _EPS), F.lit(0.0)))
                                      .otherwise(0.0)))
-    units = rated.select("source", "row", F.xxhash64("doc_id", "size", "row").alias("draw"), "size", "chance")
+    units = rated.select("source", "row", F.xxhash64("doc_id", "source", "size", "copy").alias("draw"), "size", "chance")
     extra = balanced_sample(units).select("row", F.col("chance").alias("extra"))
     copies = F.when(F.col("size") > 0, F.col("base") + F.col("extra").cast("long")).otherwise(0)
     return (rated.join(extra, "row").withColumn("copies", copies)

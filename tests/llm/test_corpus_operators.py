@@ -187,6 +187,13 @@ def test_mixing(spark, odd):
     assert mixing.take_mix(odd).columns == [*odd.columns, "copies"]
 
 
+def test_the_mix_does_not_depend_on_how_rows_are_split(spark, odd):
+    rows = [(k % 500, words(k % 500, 5 + k % 40), f"s{k % 500 % 3}") for k in range(700)]
+    frame = documents(spark, rows).union(odd)
+    mixes = [sorted(map(str, mixing.mix_sources(frame.repartition(parts)).collect())) for parts in (1, 7, 50)]
+    assert mixes[0] == mixes[1] == mixes[2] and len(mixes[0]) == frame.count()
+
+
 def test_embeddings(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.2], 1), (4, [1.0, 0.55], 1), (5, [1.0, 0.0], 2), (6, [1.0, 0.0], None), (7, None, 1),
             (8, [0.0, 0.0], 1), (9, [1.0, None], 1), (10, [float("nan"), 1.0], 1), (11, [1.0], 1), (12, [1.0, 0.0], 1), (13, [], 1)]
@@ -235,3 +242,25 @@ def test_near_duplicates(spark, odd):
     assert {parts[k] for k, _, _ in near} == {5} and parts[200] == 200 and parts[202] == 201
     kept = jaccard_join.keep_first(odd)
     assert kept.count() == odd.count() - 1 and kept.columns == odd.columns and jaccard_join.near_duplicates(empty(odd)).count() == 0
+
+
+def test_pages_of_plain_blocks_lose_what_all_pages_of_the_host_have(spark):
+    rows = [(k, f"http://plain.example/{k}", f"<body><div>Home</div><div>About us</div><div>{words(k, 30)}</div><div>{words(k + 50, 9)}</div>"
+             "<div><div>All rights reserved</div></div></body>") for k in range(12)]
+    rows += [(20 + k, f"http://few.example/{k}", rows[k][2]) for k in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert all(got[k] == f"{words(k, 30)} {words(k + 50, 9)}" for k in range(12))
+    # Two pages do not tell what is constant.
+    assert got[20].startswith("Home About us")
+
+
+def test_any_page_gives_its_text(spark):
+    marked = "".join(f"<{tag}>" for tag in ["nav"] * 3000)
+    html = ["<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after", "a<![foo bar]>b<![%x;[ y ]]>c<![CDATA[ z ]]><!x>", "<div class='related-work'>Kept <i>text</i></div>",
+            "<p>x</p><div class='related-posts'>y</div><div class='cookie-notice'>z</div><div class='share-price'>9</div>", marked + "menu", "<li>" * 20_000 + "item",
+            "<div>" * 3000 + "a<nav>menu</nav>b" + "</p></b>" * 3000, "word " * 200_000, "</div></article><td>cell", "<div"]
+    pages = spark.createDataFrame([(k, None, h, "x", 1) for k, h in enumerate(html)], "page_id long, url string, html string, host string, wrapper int")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert got[0] == "deep after" and got[1].startswith("a") and "b" in got[1] and "c" in got[1] and got[2] == "Kept text" and got[3] == "x 9"
+    assert got[4] == "" and got[5] == "item" and got[6] == "a b" and got[7] == ("word " * 200_000).strip() and got[8] == "cell"
