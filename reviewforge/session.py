@@ -85,6 +85,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/reviewforge-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows, written to a folder of :func:`work_dir` and read back.
+
+    Like a checkpoint this cuts the lineage; the files are smaller, and later steps read only the columns they need.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -93,4 +103,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-__all__ = ["CLUSTER_SETTINGS", "build_session", "checkpoint_root", "checkpointed", "work_dir", "path_exists"]
+__all__ = ["CLUSTER_SETTINGS", "build_session", "checkpoint_root", "checkpointed", "work_dir", "stored", "path_exists"]
