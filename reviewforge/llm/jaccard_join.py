@@ -10,9 +10,11 @@ a document's n shingles, so of any n // 4 + 1 of them it has one.  Each document
 first n // 4 + 1 in an order that all documents share and that puts frequent shingles last,
 so passages common to many texts propose no pairs unless most of a text is made of them.
 
+All offers are shuffled once, as narrow rows, to find the shingles that two texts offer; these are few.
+
 Large groups of near copies are not expanded into pairs.  All that share a shingle are first
 compared with one of them; only those that remain in another component are then
-compared with the others.
+compared with the others, in tiles, so that a passage common to many unlike texts spreads over tasks.
 """
 
 from __future__ import annotations
@@ -23,18 +25,20 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewforge.llm.words import shingle_hashes, slices, word_hashes
 from reviewforge.operators.graph import connected_components
-from reviewforge.session import checkpointed
+from reviewforge.session import checkpointed, stored
 
 SHINGLE = 5
 SKETCH_BITS = 512
-#: Shingles in this share of the documents, and in this many, are frequent.  Which ones count as
-#: frequent, and how many of them are known, changes the cost of the join but not its result.
-FREQUENT_SHARE, FREQUENT_COUNT, FREQUENT_MOST = 1 / 2000, 20, 1 << 17
+#: Shingles that occur so often are frequent.  Which ones count as frequent, and how many
+#: of them are known, changes the cost of the join but not its result.
+FREQUENT_COUNT, FREQUENT_MOST = 20, 1 << 17
+#: Texts of a tile, when those that share a shingle are compared with each other.
+TILE = 500
 #: Bits of the map of ids whose shingle sets are compared.
 BITMAP_BITS = 1 << 24
 _FREQUENT = np.uint64(1 << 63)
@@ -65,9 +69,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def frequent_shingles(documents: DataFrame) -> np.ndarray:
     """The most frequent shingles, sorted; at most FREQUENT_MOST."""
-    least = max(FREQUENT_COUNT, int(documents.count() * FREQUENT_SHARE))
     counts = documents.select("text").mapInArrow(_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(FREQUENT_MOST).select("shingle").toArrow()
+    rows = counts.where(F.col("n") >= FREQUENT_COUNT).orderBy(F.desc("n"), "shingle").limit(FREQUENT_MOST).select("shingle").toArrow()
     return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
@@ -173,23 +176,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rows without an id stand alone with a null component.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    every = checkpointed(summarise(texts, frequent_shingles(texts)))
+    every = stored(summarise(texts, frequent_shingles(texts)), "summaries")
     filled = every.where("n > 0 and id is not null")
     copies = filled.groupBy("content").agg(F.min("id").alias("first"))
     copies = checkpointed(filled.join(copies, "content").select("id", "first"))
     summaries = filled.join(copies.where("id = first").select("id").distinct(), "id", "left_semi")
 
-    offers = summaries.select("id", "n", "rare", F.posexplode("offers").alias("place", "shingle"))
+    offers = summaries.select("id", F.posexplode("offers").alias("place", "shingle"))
+    times = F.count("*").over(Window.partitionBy("shingle"))
+    shared = stored(offers.withColumn("times", times).where("times > 1"), "shared-shingles")
+    # Only what the texts of shared shingles need is joined from here on.
+    sketches = checkpointed(summaries.select("id", "n", "rare", "sketch").join(shared.select("id").distinct(), "id", "left_semi"))
+    offers = shared.join(sketches.select("id", "n", "rare"), "id")
     # The most typical text of those that share a shingle has the fewest rare ones.
-    hubs = (offers.groupBy("shingle").agg(F.count("*").alias("times"), F.min(F.struct("rare", "id", "n", "place")).alias("hub"))
-            .where("times > 1").select("shingle", *(F.col(f"hub.{name}").alias(f"{name}_hub") for name in ("id", "n", "place"))))
-    offers = checkpointed(offers.join(hubs, "shingle").drop("rare"))
-    # Sketches join those offers only that another text shares.
-    sketches = summaries.select("id", "sketch").join(offers.select("id").distinct(), "id", "left_semi")
-    sketches = checkpointed(sketches)
+    hubs = (offers.groupBy("shingle").agg(F.min(F.struct("rare", "id", "n", "place")).alias("hub"))
+            .select("shingle", *(F.col(f"hub.{name}").alias(f"{name}_hub") for name in ("id", "n", "place"))))
+    sketches = sketches.select("id", "sketch")
     sides = ("id", "n", "place", "sketch")
-    offers = (offers.join(sketches, "id").join(sketches.toDF("id_hub", "sketch_hub"), "id_hub")
-              .select("shingle", *(F.col(name).alias(f"{name}_a") for name in sides), *(f"{name}_hub" for name in sides)))
+    offers = (offers.join(hubs, "shingle").join(sketches, "id").join(sketches.toDF("id_hub", "sketch_hub"), "id_hub")
+              .select("shingle", "times", *(F.col(name).alias(f"{name}_a") for name in sides), *(f"{name}_hub" for name in sides)))
     first = (offers.where((F.col("id_a") != F.col("id_hub")) & _may_link("hub", "a"))
              .select(F.col("id_hub").alias("a"), F.col("id_a").alias("b"), F.col("n_hub").alias("n_a"), F.col("n_a").alias("n_b")).distinct())
     links = _linked(first, summaries, texts)
@@ -197,9 +202,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     found = connected_components(links, "a", "b")
     parts = [found.select(F.col("node").alias(f"id_{side}"), F.col("component_id").alias(f"part_{side}")) for side in ("a", "hub")]
     rows = checkpointed(offers.join(parts[0], "id_a", "left").join(parts[1], "id_hub", "left").select(
-        "shingle", *(f"{name}_a" for name in sides), F.coalesce("part_a", "id_a").alias("part_a"), F.coalesce("part_hub", "id_hub").alias("part_hub")))
-    others = rows.select("shingle", *(F.col(f"{name}_a").alias(f"{name}_b") for name in (*sides, "part")))
-    second = (rows.where("part_a <> part_hub").join(others, "shingle")
+        "shingle", F.ceil(F.col("times") / TILE).alias("tiles"), *(f"{name}_a" for name in sides), F.coalesce("part_a", "id_a").alias("part_a"), F.coalesce("part_hub", "id_hub").alias("part_hub")))
+    others = rows.select("shingle", F.explode(F.sequence(F.lit(1).cast("long"), "tiles")).alias("tile"),
+                         *(F.col(f"{name}_a").alias(f"{name}_b") for name in (*sides, "part")))
+    apart = rows.where("part_a <> part_hub").withColumn("tile", F.pmod(F.xxhash64("id_a"), F.col("tiles")) + 1)
+    second = (apart.join(others, ["shingle", "tile"])
               .where((F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("part_hub")) | (F.col("id_a") < F.col("id_b")))
                      & _may_link("a", "b"))
               .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b").distinct())
