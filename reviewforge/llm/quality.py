@@ -50,13 +50,20 @@ def term_counts(column: pa.Array) -> np.ndarray:
 class LatentVotes:
     """Reference vectors, the projection to their space, and their labels."""
 
-    def __init__(self, counts: np.ndarray, labels: np.ndarray) -> None:
-        self.weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-        terms = self._weigh(counts)
+    PARTS = ("weight", "axes", "vectors", "labels")
+
+    def __init__(self, weight: np.ndarray, axes: np.ndarray | None = None, vectors: np.ndarray | None = None, labels: np.ndarray | None = None) -> None:
+        self.weight, self.axes, self.vectors, self.labels = weight, axes, vectors, labels
+
+    @classmethod
+    def fit(cls, counts: np.ndarray, labels: np.ndarray) -> LatentVotes:
+        """Learn from the term counts of labelled documents."""
+        model = cls(np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1)
+        terms = model._weigh(counts)
         values, vectors = np.linalg.eigh(terms.T @ terms)
-        self.axes = np.ascontiguousarray(vectors[:, np.argsort(-values)[:DIMENSIONS]], np.float32)
-        self.vectors = self._unit(terms @ self.axes)
-        self.labels = labels.astype(np.float32)
+        model.axes = np.ascontiguousarray(vectors[:, np.argsort(-values)[:DIMENSIONS]], np.float32)
+        model.vectors, model.labels = cls._unit(terms @ model.axes), labels.astype(np.float32)
+        return model
 
     def _weigh(self, counts: np.ndarray) -> np.ndarray:
         out = np.empty_like(counts)
@@ -99,18 +106,20 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -
              .join(documents.where("text is not null").select("doc_id"), "doc_id", "left_semi")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            counts = term_counts(batch.column("text"))
-            values = pa.ListArray.from_arrays(np.arange(len(counts) + 1, dtype=np.int32) * counts.shape[1], counts.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("label").cast(pa.int32()), values], ["label", "counts"])
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(term_counts(batch.column("text")), batch.column("label").to_numpy()) for batch in slices(batches)]
+        if found:
+            model = LatentVotes.fit(*map(np.concatenate, zip(*found)))
+            yield pa.RecordBatch.from_arrays([pa.array([getattr(model, part).tobytes()]) for part in LatentVotes.PARTS], list(LatentVotes.PARTS))
 
+    # One task fits the model to the bounded sample; only the model itself comes back.
     rows = (documents.where("text is not null").select("doc_id", "text").join(F.broadcast(known), "doc_id").dropDuplicates(["doc_id"])
-            .select("text", F.col("label").cast("int").alias("label")).mapInArrow(count, "label int, counts array<float>").toArrow())
-    if not rows.num_rows:
+            .select("doc_id", "text", F.col("label").cast("int").alias("label")).repartition(1).sortWithinPartitions("doc_id")
+            .mapInArrow(fit, ", ".join(f"{part} binary" for part in LatentVotes.PARTS)).first())
+    if rows is None:
         return None
-    counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
-    return LatentVotes(counts, rows["label"].to_numpy())
+    weight, axes, vectors, labels = (np.frombuffer(part, np.float32) for part in rows)
+    return LatentVotes(weight, axes.reshape(len(weight), -1), vectors.reshape(len(labels), -1), labels)
 
 
 def _scores(model: LatentVotes | None, column: pa.Array) -> np.ndarray:
