@@ -10,6 +10,8 @@ without labels are allowed.  All of it runs as DataFrame operations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,22 +48,24 @@ def path_templates(urls: DataFrame, depth: int = 4, min_urls: int = 5, min_share
 
     A segment is constant if it holds ``min_urls`` URLs and ``min_share`` of those
     that share its parent template, so a template has at most 1 / min_share constant
-    children.  Segments below ``depth`` are one wildcard ``**``.
+    children.  From ``depth`` levels on, the first level without a constant segment and all below it are one wildcard ``**``.
     """
     parts = F.filter(F.split("path", "/"), lambda part: part != "")
     urls = urls.withColumn("_parts", parts).withColumn("template", F.lit(""))
-    for level in range(depth):
+    for level in count():
         part = F.get("_parts", F.lit(level))
         counts = urls.where(part.isNotNull()).groupBy("host", "template", part.alias("_part")).agg(F.count("*").alias("n"))
         totals = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
         constant = (counts.where(F.col("n") >= min_urls).join(totals, ["host", "template"])
                     .where(F.col("n") >= min_share * F.col("total"))
                     .groupBy("host", "template").agg(F.collect_list("_part").alias("_constant")))
+        if level >= depth and constant.isEmpty():
+            break
         name = F.when(F.array_contains("_constant", part), part).otherwise(F.lit("*"))
         urls = urls.join(constant, ["host", "template"], "left")
         urls = checkpointed(urls.withColumn("template", F.when(part.isNull(), F.col("template"))
                                             .otherwise(F.concat("template", F.lit("/"), name))).drop("_constant"))
-    deeper = F.size("_parts") > depth
+    deeper = F.size("_parts") > level
     return urls.withColumn("template", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
                            ).drop("_parts")
 

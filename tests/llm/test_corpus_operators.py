@@ -58,6 +58,14 @@ def test_url_templates_reject_by_purity(spark):
     assert judged == {"/spam/*": True, "/news/*": False}
 
 
+def test_url_templates_go_as_deep_as_constant_segments(spark):
+    paths = [(f"/a/b/c/d/e/{kind}/{k}", label) for kind, label in (("spam", "block"), ("news", "allow")) for k in range(20)]
+    paths += [("/a/b/c/d/e/spam/new", None), ("/" + "x/" * 3000, None)]
+    urls = url_filter.path_templates(spark.createDataFrame([("h", *p) for p in paths], "host string, path string, label string"))
+    judged = {r.template: r.rejected for r in url_filter.judge_templates(urls).collect()}
+    assert judged == {"/a/b/c/d/e/spam/**": True, "/a/b/c/d/e/news/**": False, "/*" * 6 + "/**": False}
+
+
 def test_archives_round_trip(spark, tmp_path):
     same = "<p>" + "é" * 80 + "\r\n\r\nWARC/1.1\r\n</p>"
     pages = spark.createDataFrame([(3, "http://a/1", same), (2, "http://a/ 2\r\nX: y", same), (9, None, same), (4, "u", None), (5, "u", "tiny"), (6, "u", "tiny")],
