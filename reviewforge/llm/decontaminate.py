@@ -11,7 +11,7 @@ Words are compared by 64-bit hashes of their lower-cased text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,8 @@ from reviewforge.session import checkpointed, work_dir
 
 #: Words of a window; shorter items are one window.
 WINDOW = 10
+#: A proximity match has all words of a window within this many times its length.
+REACH = 2
 #: Benchmark words that one pass over the documents looks for at most.
 BLOCK_WORDS = 1_000_000
 
@@ -117,16 +119,60 @@ def phrase_candidates(index: DataFrame, rare: DataFrame) -> DataFrame:
     return lists[0].join(lists[1], ["doc_id", "window", "start"]).where("start >= 0").distinct()
 
 
-def near_pairs(index: DataFrame, rare: DataFrame, reach: int = WINDOW) -> DataFrame:
-    """(doc_id, window, start): proximity matches, where both rare words of a window stand
-    within ``reach`` words of each other in any order; ``start`` is the first of them."""
-    first, second = (index.join(rare.select("window", F.col(word).alias("word")), "word")
-                     .select("doc_id", "window", F.col("position").alias(word)) for word in ("first", "second"))
-    # A reach apart means the same or the next stretch of that many words.
-    first = first.withColumn("stretch", F.explode(F.array(*((F.col("first") / reach).cast("long") + k for k in (-1, 0, 1)))))
-    second = second.withColumn("stretch", (F.col("second") / reach).cast("long"))
-    return (first.join(second, ["doc_id", "window", "stretch"]).where(F.abs(F.col("first") - F.col("second")) <= reach)
-            .select("doc_id", "window", F.least("first", "second").alias("start")).distinct())
+def near_candidates(index: DataFrame, rare: DataFrame, reach: int = REACH * WINDOW) -> DataFrame:
+    """(doc_id, window, words, start, left, right) where both rare words stand fewer than ``reach`` words apart.
+
+    ``left`` and ``right`` are their positions in the order of the text; ``start`` is where the window would
+    begin if both stand at its distance, else null.  Neighbouring windows mostly have the same rare words, so
+    postings are joined per pair of words, not per window.
+    """
+    ends = [F.struct(F.col(word).alias("word"), F.col(f"{word}_at").alias("at")) for word in ("first", "second")]
+    rare = rare.select("window", "words", F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    rare = rare.withColumn("pair", F.xxhash64("low.word", "high.word"))
+    pairs = rare.select("pair", F.col("low.word").alias("low"), F.col("high.word").alias("high")).distinct()
+    low, high = (index.join(pairs.select("pair", F.col(end).alias("word"), (F.col("low") == F.col("high")).alias("same")), "word")
+                 .select("doc_id", "pair", "same", F.col("position").alias(f"{end}_place")) for end in ("low", "high"))
+    # Words less than a reach apart are in the same or in neighbouring stretches of that length.
+    stretch = F.floor(F.col("low_place") / reach)
+    low = low.withColumn("stretch", F.explode(F.when(F.col("same"), F.array("low_place")).otherwise(F.array(stretch - 1, stretch, stretch + 1))))
+    high = high.withColumn("stretch", F.when(F.col("same"), F.col("high_place")).otherwise(F.floor(F.col("high_place") / reach))).drop("same")
+    gap, start = F.col("high_place") - F.col("low_place"), F.col("low_place") - F.col("low.at")
+    return (low.join(high, ["doc_id", "pair", "stretch"]).where(F.abs(gap) < reach).join(rare, "pair")
+            .where(F.abs(gap) < REACH * F.size("words"))
+            .select("doc_id", "window", "words", F.when((gap == F.col("high.at") - F.col("low.at")) & (start >= 0), start).alias("start"),
+                    F.least("low_place", "high_place").alias("left"), F.greatest("low_place", "high_place").alias("right")))
+
+
+def _index_of(documents: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The postings of the windows' two rarest words, and :func:`rarest_words`."""
+    frequencies = checkpointed(word_frequencies(documents, vocabulary_of(windows.select(F.explode("words").alias("word")))))
+    rare = checkpointed(rarest_words(windows, frequencies))
+    anchors = vocabulary_of(rare.select(F.explode(F.array("first", "second")).alias("word")))
+    return build_index(documents, anchors, work_dir(documents.sparkSession, "postings")), rare
+
+
+def _beside_texts(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """(doc_id, text_words, found): the words of every document with candidates, and those candidates."""
+    per_document = found.groupBy("doc_id").agg(F.collect_list(F.struct(*(c for c in found.columns if c != "doc_id"))).alias("found"))
+    texts = hashed_words(documents.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
+    return texts.withColumnRenamed("words", "text_words").join(per_document, "doc_id")
+
+
+def _stands_at(match: F.Column) -> F.Column:
+    """Whether the text has the words of a candidate from its start on."""
+    return F.slice(F.col("text_words"), match["start"].cast("int") + 1, F.size(match["words"])) == match["words"]
+
+
+def _stands_near(match: F.Column) -> F.Column:
+    """Whether a stretch of REACH times as many words, the rare ones included, holds all words of a candidate."""
+    length = REACH * F.size(match["words"])
+    first, last = F.greatest(match["right"] - length + 1, F.lit(0)).cast("int"), match["left"].cast("int")
+
+    def holds(start: F.Column, size: F.Column) -> F.Column:
+        return F.size(F.array_except(match["words"], F.slice(F.col("text_words"), start + 1, size))) == 0
+
+    # Most candidates lack a word in all stretches together.
+    return holds(first, last - first + length) & F.exists(F.sequence(first, last), lambda start: holds(start, length))
 
 
 def phrase_matches(documents: DataFrame, windows: DataFrame) -> DataFrame:
@@ -134,20 +180,21 @@ def phrase_matches(documents: DataFrame, windows: DataFrame) -> DataFrame:
 
     ``windows`` has a number and word hashes for each; it is bounded by BLOCK_WORDS.
     """
-    spark = documents.sparkSession
-    words = windows.select(F.explode("words").alias("word"))
-    frequencies = checkpointed(word_frequencies(documents, vocabulary_of(words)))
-    rare = checkpointed(rarest_words(windows, frequencies))
-    anchors = vocabulary_of(rare.select(F.explode(F.array("first", "second")).alias("word")))
-    index = build_index(documents, anchors, work_dir(spark, "postings"))
+    index, rare = _index_of(documents, windows)
     found = phrase_candidates(index, rare).join(rare.select("window", "words"), "window")
-    per_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("window", "start", "words")).alias("found"))
-    texts = hashed_words(documents.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
-    at = F.col("match.start").cast("int")
-    return (texts.withColumnRenamed("words", "text_words").join(per_document, "doc_id")
-            .select("doc_id", F.explode(F.filter("found", lambda m: F.slice(
-                F.col("text_words"), m["start"].cast("int") + 1, F.size(m["words"])) == m["words"])).alias("match"))
-            .select("doc_id", "match.window", at.alias("start"), F.size("match.words").alias("words")).distinct())
+    return (_beside_texts(documents, found).select("doc_id", F.explode(F.filter("found", _stands_at)).alias("match"))
+            .select("doc_id", "match.window", F.col("match.start").cast("int").alias("start"), F.size("match.words").alias("words")).distinct())
+
+
+def near_matches(documents: DataFrame, windows: DataFrame) -> DataFrame:
+    """The rows of :func:`phrase_matches`, and one with a null ``start`` for every document and window
+    whose words all stand close together, in any order: within REACH times as many words."""
+    found = near_candidates(*_index_of(documents, windows))
+    judged = F.transform("found", lambda m: F.struct(
+        m["window"].alias("window"), F.when(_stands_at(m), m["start"]).cast("int").alias("start"), F.size(m["words"]).alias("words"),
+        (F.coalesce(_stands_at(m), F.lit(False)) | _stands_near(m)).alias("near")))
+    rows = _beside_texts(documents, found).select("doc_id", F.explode(F.filter(judged, lambda m: m["near"])).alias("match"))
+    return rows.select("doc_id", "match.window", "match.start", "match.words").distinct()
 
 
 def _identified(documents: DataFrame) -> DataFrame:
@@ -155,9 +202,9 @@ def _identified(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id"), "text")
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW,
-                      block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Occurrences (doc_id, window, start, words), and (item_id, window) of all items.
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW, block_words: int = BLOCK_WORDS,
+                      search: Callable[[DataFrame, DataFrame], DataFrame] = phrase_matches) -> tuple[DataFrame, DataFrame]:
+    """What ``search`` finds, (doc_id, window, start, words), and (item_id, window) of all items.
 
     The benchmark is looked up in blocks of items with about ``block_words`` words of
     windows, so what a task holds of it is bounded.
@@ -167,7 +214,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, size: int = WI
     blocks = 1 + (windows.agg(F.sum(F.size("words"))).first()[0] or 0) // block_words
     documents, found = _identified(documents), None
     for block in range(blocks):
-        part = phrase_matches(documents, checkpointed(windows.where(F.pmod("window", F.lit(blocks)) == block)))
+        part = search(documents, checkpointed(windows.where(F.pmod("window", F.lit(blocks)) == block)))
         found = part if found is None else found.union(part)
     return checkpointed(found), items.select("item_id", "window")
 
@@ -175,24 +222,28 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, size: int = WI
 def report_contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """What every document shares with the benchmark.
 
-    (doc_id, n_words, n_hit, n_items, items_sha256, contaminated): its words, those inside an
+    (doc_id, n_words, n_hit, n_items, items_sha256, contaminated, n_near_items): its words, those inside an
     occurrence of a window, the items with such windows, and the SHA-256 of their ids, sorted as strings
-    and joined by commas.  Texts without words match nothing.  Rows that share an id are
+    and joined by commas.  ``n_near_items`` counts the items of which it has a window word by word or with all
+    its words close together, as :func:`near_matches` finds them: reordered or padded passages.  Texts without words match nothing.  Rows that share an id are
     judged as one document but keep their own ``n_words``; a null item id does not count as an item.
     """
-    found, items = benchmark_matches(documents, benchmark, size)
+    near, items = benchmark_matches(documents, benchmark, size, search=near_matches)
+    found = near.where("start IS NOT NULL")
     places = F.explode(F.expr("sequence(start, start + words - 1)")).alias("place")
     hits = found.select("doc_id", places).groupBy("doc_id").agg(F.count_distinct("place").alias("n_hit"))
     listed = (found.select("doc_id", "window").distinct().join(items, "window").groupBy("doc_id")
               .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    hits = hits.join(listed, "doc_id", "left").withColumnRenamed("doc_id", "_key")
+    close = near.select("doc_id", "window").distinct().join(items, "window").groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_near_items"))
+    hits = close.join(hits, "doc_id", "left").join(listed, "doc_id", "left").withColumnRenamed("doc_id", "_key")
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long")
     rows = documents.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_key"), words.alias("n_words"))
     names = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return (rows.join(hits, "_key", "left")
             .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(names).cast("long").alias("n_items"),
-                    F.sha2(F.concat_ws(",", names), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated")))
+                    F.sha2(F.concat_ws(",", names), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+                    F.coalesce("n_near_items", F.lit(0)).cast("long").alias("n_near_items")))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:

@@ -112,7 +112,7 @@ def delete_later_copies(documents: DataFrame, min_words: int = MIN_WORDS, drop_e
     """All rows and columns of ``documents``, with the lines of later copies cut from ``text``.
 
     Documents count in the order of doc_id, null first; rows alike in id and text are one document.
-    Lines are compared without the spaces around them.  ``n_chars``, where there is such a
+    Lines are compared without the spaces around them; blank lines between a cut line and the next go too.  ``n_chars``, where there is such a
     column, follows the text.  Null and empty texts stay as they are.  ``drop_emptied`` leaves out
     documents that lost all their words.
     """

@@ -96,12 +96,6 @@ def test_decontamination(spark, odd):
     assert decontaminate.report_contamination(empty(odd), benchmark).count() == 0
 
 
-def test_near_pairs_need_rare_words_within_reach(spark):
-    index = spark.createDataFrame([(1, 7, 0), (2, 7, 8), (2, 7, 30)], "word long, doc_id long, position long")
-    rare = spark.createDataFrame([(5, 1, 2)], "window long, first long, second long")
-    assert [tuple(r) for r in decontaminate.near_pairs(index, rare).collect()] == [(7, 5, 0)]
-
-
 def test_main_text(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>menu</a></nav><div class='cookie-notice'>ok?</div><article><h1>Head &amp; more</h1>"
             "<p>One <b>two</b>\n three<p>fo<i>ur</i><br>five<script>x()</script></article><section id=comments>reader</section><footer>f</footer>")
