@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewforge.operators.graph import bipartite_components, connected_components
 from reviewforge.operators.overlap import pairs_by_member
-from reviewforge.session import checkpointed
+from reviewforge.session import checkpointed, stored
 from reviewforge.sources import tables
 
 
@@ -21,26 +21,36 @@ def reviewer_communities(reviews: DataFrame) -> DataFrame:
 def close_reviewers(reviews: DataFrame, days: int = 30, min_shared: int = 2) -> DataFrame:
     """(a, b), a before b: reviewers who reviewed at least ``min_shared`` products both within ``days`` of each other.
 
+    Time is cut into spans, and every review counts in its own and the next one, so two that are close enough meet in one.
+    Reviews that meet nobody else's are left out first.  Of a reviewer's reviews of a product in one span the first and the last
+    time are kept: reviews of one span are always close, and between neighbouring spans the last and the first time decide.
+
     In an order that all share, each reviewer leaves out the ``min_shared`` - 1 most reviewed of their products when pairs are
     proposed; two linked reviewers still have one in common.  So the most popular products pair nobody but those who
-    reviewed several of them.  Pairs are proposed within spans of time and then counted by their exact times.
+    reviewed several of them.  A proposed pair is checked by the products of the one who has fewer, so the long list of a
+    very active reviewer is not read out for everybody they meet.
     """
     width = days * 86_400
-    rows = checkpointed(reviews.where("asin is not null and reviewerID is not null and unixReviewTime is not null")
-                        .select("reviewerID", "asin", F.col("unixReviewTime").alias("at")).distinct())
-    popular = rows.groupBy("asin").agg(F.count_distinct("reviewerID").alias("n")).where("n > 1")
-    shared = rows.select("reviewerID", "asin").distinct().join(popular, "asin")
-    place = F.row_number().over(Window.partitionBy("reviewerID").orderBy(F.desc("n"), "asin"))
-    offered = shared.withColumn("place", place).where(F.col("place") >= min_shared).select("reviewerID", "asin")
-    # Every review lies in two spans, so two that are close enough have one in common.
-    span = F.floor(F.col("at") / (width + 1))
-    spans = (rows.join(offered, ["reviewerID", "asin"])
-             .select(F.col("reviewerID").alias("grp"), "asin", F.explode(F.array(span, span + 1)).alias("span"))
-             .select("grp", F.struct("asin", "span").alias("member")).distinct())
-    proposed = checkpointed(pairs_by_member(spans).distinct())
-    both = (proposed.join(rows.toDF("a", "asin", "at_a"), "a").join(rows.toDF("b", "asin", "at_b"), ["b", "asin"])
-            .where(F.abs(F.col("at_a") - F.col("at_b")) <= width))
-    return both.groupBy("a", "b").agg(F.count_distinct("asin").alias("shared")).where(F.col("shared") >= min_shared).select("a", "b")
+    here, own = Window.partitionBy("asin", "meeting"), Window.partitionBy("reviewerID")
+    rows = (reviews.where("asin is not null and reviewerID is not null and unixReviewTime is not null")
+            .select("asin", "reviewerID", F.col("unixReviewTime").alias("at"), F.floor(F.col("unixReviewTime") / (width + 1)).alias("span"))
+            .withColumn("meeting", F.explode(F.array("span", F.col("span") + 1))))
+    # Dealt out by product and meeting once, for the grouping and for the window.
+    visits = stored(rows.repartition("asin", "meeting").groupBy("asin", "meeting", "reviewerID", "span").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+                    .withColumn("met", F.min("reviewerID").over(here) < F.max("reviewerID").over(here)).where("met")
+                    .select("reviewerID", "asin", "meeting", "first", "last"), "reviewer-meetings")
+    popular = visits.groupBy("asin").agg(F.count("*").alias("n"))
+    # Pairs are ordered by these groups, so that a has no more visits than b.
+    offered = stored(visits.join(popular, "asin")
+                     .select(F.struct(F.count("*").over(own).alias("visits"), "reviewerID").alias("grp"), F.struct("asin", "meeting").alias("member"),
+                             F.dense_rank().over(own.orderBy(F.desc("n"), "asin")).alias("place"))
+                     .where(F.col("place") >= min_shared).select("grp", "member").distinct(), "offered-meetings")
+    proposed = pairs_by_member(offered).select(F.col("a.reviewerID").alias("a"), F.col("b.reviewerID").alias("b")).distinct()
+    both = (proposed.join(visits.toDF("a", "asin", "meeting", "first_a", "last_a"), "a")
+            .join(visits.toDF("b", "asin", "meeting", "first_b", "last_b"), ["b", "asin", "meeting"])
+            .where((F.col("first_a") - F.col("last_b") <= width) & (F.col("first_b") - F.col("last_a") <= width)))
+    return (both.groupBy("a", "b").agg(F.count_distinct("asin").alias("shared")).where(F.col("shared") >= min_shared)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def reviewer_rings(reviews: DataFrame, days: int = 30, min_shared: int = 2) -> DataFrame:

@@ -81,3 +81,24 @@ def test_rings_link_all_close_reviewers(spark, min_shared):
     for a, b in links:
         assert rings[a].ring_id == rings[b].ring_id <= min(a, b)
     assert all(row.linked_reviewers == sum(r in pair for pair in links) for r, row in rings.items())
+
+
+def joined_rows(plan) -> int:
+    """Rows that the joins of an executed plan made."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return joined_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return joined_rows(plan.plan())
+    below = plan.children()
+    own = plan.metrics().apply("numOutputRows").value() if kind.endswith("JoinExec") else 0
+    return own + sum(joined_rows(below.apply(k)) for k in range(below.size()))
+
+
+def test_rings_do_not_repeat_the_reviews_of_busy_reviewers(spark):
+    # Made-up reviews: one reviewer of 600 products meets 300 others at two each; two more review the same two products 300 times.
+    rows = [("active", f"p{k}", k) for k in range(600)] + [(f"r{k}", f"p{2 * k + j}", k) for k in range(300) for j in range(2)]
+    rows += [(r, p, k) for r in ("often", "oftener") for p in ("x", "y") for k in range(300)]
+    links = close_reviewers(spark.createDataFrame(rows, "reviewerID string, asin string, unixReviewTime long"))
+    assert {tuple(row) for row in links.collect()} == {("active", f"r{k}") for k in range(300)} | {("often", "oftener")}
+    assert joined_rows(links._jdf.queryExecution().executedPlan()) < 10 * len(rows)
